@@ -1,0 +1,32 @@
+"""Traffic jobs against their plain-SQL statements, on a sample and the odd tables."""
+
+import pytest
+
+from roadflow.plans import reference_sql, traffic
+from tests.compare import assert_same, duck
+
+JOBS = {
+    "table_scan": traffic.table_scan,
+    "recent_filter": traffic.recent_filter,
+    "link_filter": traffic.link_filter,
+    "recent_page": traffic.recent_page,
+    "recent_latest_per_link": traffic.recent_latest_per_link,
+    "link_history": traffic.link_history,
+    "link_history_shipped": traffic.link_history_shipped,
+    "link_history_all": traffic.link_history_all,
+    "latest_per_link": traffic.latest_per_link,
+    "link_stats": traffic.link_stats,
+    "recent_link_stats": traffic.recent_link_stats,
+    "speed_report": traffic.speed_report,
+    "link_dashboard": traffic.link_dashboard,
+    "valid_travel_time": traffic.valid_travel_time,
+    "future_readings": traffic.future_readings,
+    "result_counts": traffic.result_counts,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same(JOBS[name](spark, tables_dir), duck(tables_dir), reference_sql.statement(name))
