@@ -12,10 +12,12 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.session import ensure_importable
+
 BODY_FIELDS = T.StructType([
     T.StructField("well_formed", T.BooleanType()),
     T.StructField("has_row", T.BooleanType()),
@@ -61,4 +63,7 @@ def parse_body(bodies: pd.Series) -> pd.DataFrame:
 
 def parsed_body(body: Column) -> Column:
     """Struct of BODY_FIELDS for one response body (null body: not well-formed)."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ensure_importable(spark)
     return parse_body(body)

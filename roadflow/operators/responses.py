@@ -38,8 +38,12 @@ UNKNOWN_API_ERROR = "unknown API error"
 RESPONSE_ID = ["cycle_id", "link_id", "fetched_at", "http_status"]
 
 
-def classify(responses: DataFrame) -> DataFrame:
-    """Every distinct response with its parsed texts, numbers and outcome."""
+def classify(responses: DataFrame, keep_digest: bool = False) -> DataFrame:
+    """Every distinct response with its parsed texts, numbers and outcome.
+
+    With ``keep_digest`` the SHA-256 of the body is kept as ``body_sha``; with
+    the four identity columns it identifies a landed response.
+    """
     answered = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
     parsed = responses.select(
         *RESPONSE_ID,
@@ -63,9 +67,9 @@ def classify(responses: DataFrame) -> DataFrame:
         F.col("p.message").alias("message"),
         F.when(F.col("p.has_row"), speed).alias("avg_speed"),
         F.when(F.col("p.has_row"), travel).alias("travel_time"))
-    return (measured.withColumn("outcome", outcome)
-            .dropDuplicates(RESPONSE_ID + ["body_sha"])
-            .drop("body_sha"))
+    distinct = (measured.withColumn("outcome", outcome)
+                .dropDuplicates(RESPONSE_ID + ["body_sha"]))
+    return distinct if keep_digest else distinct.drop("body_sha")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

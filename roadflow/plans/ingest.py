@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow import schemas
 from roadflow.operators import messages as ops
@@ -42,23 +43,46 @@ def lag_monitor(spark: SparkSession, tables_dir: str, lag_limit: float = 600) ->
     return ops.lag_by_hour(ops.accepted(decoded), lag_limit)
 
 
+RECORD_DATE = "record_date"
+QUARANTINE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("value", T.BinaryType()), T.StructField("record_time", T.TimestampType()),
+    T.StructField(RECORD_DATE, T.DateType())])
+ACCEPTED_LOG = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("record_time", T.TimestampType()),
+    T.StructField("link_id", T.StringType()), T.StructField("timestamp", T.DoubleType()),
+    T.StructField(RECORD_DATE, T.DateType())])
+
+
+def _record_date() -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros("record_time") / 86_400_000_000).cast("int"))
+
+
 def ingest_records(spark: SparkSession, records: DataFrame, table_path: str,
-                   quarantine_path: str) -> None:
+                   quarantine_path: str, accepted_path: str | None = None) -> None:
     """Ingest one batch of topic records into the keyed readings table.
 
-    Rejected records go to the quarantine with their reason and position;
-    accepted ones are reduced to one reading per key and appended when the key
-    is not stored yet. Running it again over the same records changes nothing.
+    Rejected records go to the quarantine with their reason, position and raw
+    value; accepted ones are reduced to one reading per key and appended when
+    the key is not stored yet. With ``accepted_path`` the position and reading
+    key of every accepted record is logged too. Every output is keyed and
+    appended only when absent, so running it again over the same records, or
+    replaying a micro-batch, changes nothing.
     """
-    decoded = ops.decoded(ops.distinct_records(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = (ops.decoded(ops.distinct_records(records))
+               .withColumn(RECORD_DATE, _record_date())
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    record_id = ["topic", "partition", "offset"]
     try:
-        rejected = decoded.filter(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "reason", "value")
-        store.ensure_table(spark, quarantine_path, rejected.schema)
-        stored_rejects = spark.read.schema(rejected.schema).parquet(quarantine_path)
-        store.append_absent_keys(quarantine_path, rejected, stored_rejects,
-                                 ["topic", "partition", "offset"])
-        readings = ops.earliest_per_key(ops.accepted(decoded)).persist(StorageLevel.MEMORY_AND_DISK)
+        store.append_absent(spark, quarantine_path,
+                            decoded.filter(F.col("reason").isNotNull()),
+                            record_id, RECORD_DATE, QUARANTINE)
+        good = ops.accepted(decoded)
+        if accepted_path:
+            store.append_absent(spark, accepted_path, good, record_id, RECORD_DATE, ACCEPTED_LOG)
+        readings = ops.earliest_per_key(good).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.append_new_readings(spark, table_path, readings)
         finally:
@@ -67,6 +91,10 @@ def ingest_records(spark: SparkSession, records: DataFrame, table_path: str,
         decoded.unpersist()
 
 
+def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
+
+
 def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
     return store.read_readings_store(spark, table_path).select(*schemas.READING_COLUMNS)
 

@@ -34,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` at ``path`` unless one exists.
 
@@ -55,28 +60,35 @@ def with_event_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn(EVENT_DATE, event_date(F.col("timestamp")))
 
 
-def append_new_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Append the readings of ``batch`` whose key is not stored yet.
+def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
+                  date_col: str, schema: T.StructType) -> None:
+    """Append the rows of ``batch`` whose ``keys`` are not stored yet.
 
-    ``batch`` must hold one row per key and is evaluated twice (its day span,
-    then the append), so callers pass a persisted or cheap frame. Stored keys are read only from the
-    days the batch covers (partition pruning); the anti join then drops keys
-    already present, so a replayed batch appends nothing.
+    The table at ``path`` (created with ``schema`` when absent) is partitioned
+    by the date column ``date_col``, which must be a function of the keys.
+    ``batch`` holds one row per key and is evaluated twice (its date span,
+    then the append), so callers pass a persisted or cheap frame. Stored keys
+    are read only from the dates the batch covers (partition pruning); the
+    anti join drops keys already present, so a replayed batch appends nothing.
     """
-    ensure_table(spark, path, READINGS_STORED)
-    staged = with_event_date(batch)
-    span = staged.agg(F.min(EVENT_DATE).alias("lo"), F.max(EVENT_DATE).alias("hi")).first()
+    ensure_table(spark, path, schema)
+    span = batch.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
     if span is None or span["lo"] is None:
         return
-    stored_keys = (read_readings_store(spark, path)
-                   .filter(F.col(EVENT_DATE).between(span["lo"], span["hi"]))
-                   .select("link_id", "timestamp", EVENT_DATE))
-    fresh = staged.join(stored_keys, ["link_id", "timestamp", EVENT_DATE], "left_anti")
-    (fresh.select(*READINGS_STORED.fieldNames())
-     .write.mode("append").partitionBy(EVENT_DATE).parquet(path))
-
-
-def append_absent_keys(path: str, batch: DataFrame, stored: DataFrame,
-                       keys: list[str]) -> None:
-    """Append rows of ``batch`` whose ``keys`` are absent from ``stored``."""
-    batch.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(path)
+    stored = (spark.read.schema(schema).parquet(path)
+              .filter(F.col(date_col).between(span["lo"], span["hi"]))
+              .select(*[F.col(k).alias(f"_stored_{k}") for k in keys + [date_col]]))
+    # Keys compare null-safely: a stored key with a null part still matches.
+    same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys + [date_col]]
+    cond = same[0]
+    for more in same[1:]:
+        cond = cond & more
+    fresh = batch.join(stored, cond, "left_anti")
+    (fresh.select(*schema.fieldNames())
+     .write.mode("append").partitionBy(date_col).parquet(path))
+
+
+def append_new_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Append readings of ``batch`` (one per key) whose key is not stored yet."""
+    append_absent(spark, path, with_event_date(batch), ["link_id", "timestamp"],
+                  EVENT_DATE, READINGS_STORED)

@@ -86,3 +86,22 @@ def poll_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reading_messages")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming frame over one of the known tables, by its declared schema.
+
+    A table stored as a folder streams every file added to it; a table
+    stored as a single file streams that file from its parent folder.
+    """
+    from roadflow.sources import store
+
+    schema = schemas.TABLE_SCHEMAS[name]
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if store.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
