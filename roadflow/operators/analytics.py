@@ -63,7 +63,7 @@ def link_daily_stats(readings: DataFrame) -> DataFrame:
 
 
 def link_gaps(readings: DataFrame, gap_limit: float = 300,
-              bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Stretches longer than ``gap_limit`` s between a link's readings."""
     stamps = timed(readings).select("link_id", "timestamp").dropDuplicates()
     pairs = sequence.adjacent_pairs(stamps, "link_id", ["timestamp"], ["timestamp"],
@@ -75,7 +75,7 @@ def link_gaps(readings: DataFrame, gap_limit: float = 300,
 
 
 def stuck_readings(readings: DataFrame, min_run: int = 5,
-                   bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of at least ``min_run`` consecutive readings with frozen values."""
     rows = timed(readings).dropDuplicates(READING_COLUMNS)
     found = sequence.runs(rows, "link_id", ["timestamp", "avg_speed", "travel_time"],
@@ -86,7 +86,7 @@ def stuck_readings(readings: DataFrame, min_run: int = 5,
 
 def speed_drop_events(readings: DataFrame, drop_share: float = 0.5,
                       within_seconds: float = 300,
-                      bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                      bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive readings where speed falls by ``drop_share`` within a short time."""
     s = F.col("avg_speed")
     rows = (timed(readings).filter(s.isNotNull() & ~F.isnan(s) & (s > 0) & (s != float("inf")))

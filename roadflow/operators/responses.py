@@ -67,8 +67,10 @@ def classify(responses: DataFrame, keep_digest: bool = False) -> DataFrame:
         F.col("p.message").alias("message"),
         F.when(F.col("p.has_row"), speed).alias("avg_speed"),
         F.when(F.col("p.has_row"), travel).alias("travel_time"))
-    distinct = (measured.withColumn("outcome", outcome)
-                .dropDuplicates(RESPONSE_ID + ["body_sha"]))
+    # Every column is a function of the identity and the body digest, so a
+    # plain distinct equals de-duplication on the identity, and it plans as a
+    # hash aggregate rather than a sort-based one.
+    distinct = measured.withColumn("outcome", outcome).distinct()
     return distinct if keep_digest else distinct.drop("body_sha")
 
 

@@ -13,22 +13,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 3600
+# Buckets are an hour long unless the busiest (key, hour) holds more rows
+# than one task should sort; then they shrink in proportion.
+HOUR = 3600.0
+TARGET_BUCKET_ROWS = 2_000_000
+DEFAULT_BUCKET_SECONDS = None
 
 
-def _bucket(ts: str, bucket_seconds: int) -> Column:
-    return F.floor(F.col(ts) / bucket_seconds).cast("bigint")
+def bucket_seconds_for(rows: DataFrame, key: str, ts: str = "timestamp",
+                       target_rows: int = TARGET_BUCKET_ROWS) -> float:
+    """Bucket length that keeps the busiest (key, bucket) near ``target_rows``.
+
+    One aggregate finds the most rows any key has in one clock hour; the hour
+    is divided down so that such a bucket holds about ``target_rows`` rows.
+    """
+    peak = (rows.groupBy(key, F.floor(F.col(ts) / HOUR).alias("_h")).count()
+            .agg(F.max("count")).first()[0])
+    if not peak or peak <= target_rows:
+        return HOUR
+    return HOUR * target_rows / peak
+
+
+def _bucket(ts: str, bucket_seconds: float) -> Column:
+    return F.floor(F.col(ts) / F.lit(float(bucket_seconds))).cast("bigint")
 
 
 def adjacent_pairs(rows: DataFrame, key: str, order: list[str], fields: list[str],
                    ts: str = "timestamp",
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every pair of consecutive rows of a key under ``order`` (ascending).
 
     ``order`` must be a strict order within a key (callers remove ties first)
     and start with the timestamp ``ts``. Returns ``key`` and, for each name in
-    ``fields``, ``from_<name>`` and ``to_<name>``.
+    ``fields``, ``from_<name>`` and ``to_<name>``. Without ``bucket_seconds``
+    the bucket length is sized from the data.
     """
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_for(rows, key, ts)
     carried = list(dict.fromkeys(order + fields))
     row = F.struct(*[F.col(c) for c in carried])
     bucketed = rows.select(key, _bucket(ts, bucket_seconds).alias("_b"), row.alias("_r"))
@@ -49,23 +70,26 @@ def adjacent_pairs(rows: DataFrame, key: str, order: list[str], fields: list[str
 
 def runs(rows: DataFrame, key: str, order: list[str], values: list[str],
          ts: str = "timestamp",
-         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+         bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of consecutive rows of a key sharing equal ``values``.
 
     Values compare null-safely (null equals null, NaN equals NaN). ``order``
     is a strict order starting with ``ts``, and the struct of ``order`` must
     sort as ``order`` does (ascending, nulls first). Returns ``key``,
     ``run_start`` and ``run_end`` (the ``ts`` of the first and last row),
-    ``run_length`` and the shared ``values``.
+    ``run_length`` and the shared ``values``. Without ``bucket_seconds`` the
+    bucket length is sized from the data.
     """
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_for(rows, key, ts)
     o = F.struct(*[F.col(c) for c in order])
     v = F.struct(*[F.col(c) for c in values])
     bucketed = rows.select(key, _bucket(ts, bucket_seconds).alias("_b"),
                            o.alias("_o"), v.alias("_v"))
     w = Window.partitionBy(key, "_b").orderBy("_o")
-    starts = F.lag("_v").over(w)
-    local = (bucketed.withColumn("_new", F.when(starts.isNull() | ~starts.eqNullSafe(F.col("_v")), 1)
-                                 .otherwise(0))
+    local = (bucketed.withColumn("_prev", F.lag("_v").over(w))
+             .withColumn("_new", F.when(F.col("_prev").isNull()
+                                        | ~F.col("_prev").eqNullSafe(F.col("_v")), 1).otherwise(0))
              .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     pieces = (local.groupBy(key, "_b", "_run")
               .agg(F.min("_o").alias("_start"), F.max("_o").alias("_end"),
@@ -77,11 +101,12 @@ def runs(rows: DataFrame, key: str, order: list[str], values: list[str],
     # Edge pieces chain across buckets: a bucket's first piece continues the
     # previous bucket's last piece when their values agree.
     we = Window.partitionBy(key).orderBy("_b", "_run")
-    prev = F.lag(F.struct("_b", "_run", "_runs", "_v")).over(we)
+    prev = F.col("_prev")
     continues = ((F.col("_run") == 1) & prev.isNotNull()
                  & (prev["_b"] < F.col("_b")) & (prev["_run"] == prev["_runs"])
                  & prev["_v"].eqNullSafe(F.col("_v")))
-    chained = (edges.withColumn("_new", F.when(continues, 0).otherwise(1))
+    chained = (edges.withColumn("_prev", F.lag(F.struct("_b", "_run", "_runs", "_v")).over(we))
+               .withColumn("_new", F.when(continues, 0).otherwise(1))
                .withColumn("_chain", F.sum("_new").over(we.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy(key, "_chain")
                .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),

@@ -78,3 +78,13 @@ def test_link_gaps_small_buckets_on_sample(spark, sf001):
     b = analytics.link_gaps(readings, 300, 97)
     assert rows_of(a.collect()) == rows_of(b.collect())
     assert not math.isnan(a.count())
+
+
+def test_bucket_length_shrinks_for_dense_keys(spark):
+    from roadflow.operators import sequence
+    rows = spark.createDataFrame([("A", 1.0, 1, float(i) / 10) for i in range(5000)], READINGS)
+    assert sequence.bucket_seconds_for(rows, "link_id", target_rows=100000) == 3600.0
+    small = sequence.bucket_seconds_for(rows, "link_id", target_rows=1000)
+    assert small == 3600.0 * 1000 / 5000
+    got = analytics.link_gaps(rows, 0.05, small).count()
+    assert got == analytics.link_gaps(rows, 0.05, 3600).count() == 4999
