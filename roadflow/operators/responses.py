@@ -38,6 +38,21 @@ UNKNOWN_API_ERROR = "unknown API error"
 RESPONSE_ID = ["cycle_id", "link_id", "fetched_at", "http_status"]
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one partition per core.
+
+    Large inputs already arrive in many splits and pass unchanged; a feed
+    landed as a few large files is spread round-robin first, so the XML
+    reader does not run on a single core.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify(responses: DataFrame, keep_digest: bool = False) -> DataFrame:
     """Every distinct response with its parsed texts, numbers and outcome.
 
@@ -45,7 +60,7 @@ def classify(responses: DataFrame, keep_digest: bool = False) -> DataFrame:
     the four identity columns it identifies a landed response.
     """
     answered = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
-    parsed = responses.select(
+    parsed = spread_for_python(responses).select(
         *RESPONSE_ID,
         F.sha2(F.col("body"), 256).alias("body_sha"),
         parsed_body(F.when(answered, F.col("body"))).alias("p"))
