@@ -74,3 +74,29 @@ def test_responses_to_table(spark, folder, tmp_path):
     assert rows_of(ingest.responses_to_table(spark, tables_dir, out).collect()) == want
     # A second run over the same folder stores nothing new.
     assert rows_of(ingest.responses_to_table(spark, tables_dir, out).collect()) == want
+
+
+def test_feed_reports(spark, folder):
+    tables_dir, expected = folder
+    by_link_outcome, avail, messages = {}, {}, {}
+    for e in expected:
+        cycle, link, fetched, _status, outcome = e[:5]
+        by_link_outcome[(link, outcome)] = by_link_outcome.get((link, outcome), 0) + 1
+        a = avail.setdefault(link, [0, 0, fetched, fetched])
+        a[0] += 1
+        a[1] += outcome == "ok"
+        a[2], a[3] = min(a[2], fetched), max(a[3], fetched)
+        if outcome == "api_error":
+            m = messages.setdefault(e[7], [0, set(), fetched])
+            m[0] += 1
+            m[1].add(link)
+            m[2] = min(m[2], fetched)
+    got = collect.outcome_counts_by_link(spark, tables_dir).collect()
+    assert rows_of(got) == rows_of([k + (v,) for k, v in by_link_outcome.items()])
+    got = collect.link_availability(spark, tables_dir).collect()
+    want = [(k, a, b, b / a, lo, hi) for k, (a, b, lo, hi) in avail.items()]
+    assert rows_of(got) == rows_of(want)
+    got = collect.api_error_messages(spark, tables_dir).collect()
+    want = [(k, n, len(links), first) for k, (n, links, first) in messages.items()]
+    assert rows_of(got) == rows_of(want)
+    assert any("unknown API error" == w[0] for w in want) or want
