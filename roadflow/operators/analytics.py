@@ -121,7 +121,7 @@ def approx_distinct_links(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return readings.agg(F.approx_count_distinct("link_id", rsd).cast("bigint").alias("links"))
 
 
-def approx_speed_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_speed_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per link p50, p85 and p95 speed from a mergeable quantile sketch.
 
     The sketch's rank error is at most n / accuracy; each value returned is one

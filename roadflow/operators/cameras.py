@@ -90,5 +90,15 @@ def quarantined_offers(offers: DataFrame) -> DataFrame:
 
 def seeded_rows(cameras: DataFrame, offers: DataFrame, run_at) -> DataFrame:
     """Catalog rows a seeding run appends, stamped with ``run_at``."""
-    return insert_if_absent(cameras, offers).select(
-        "id", "name", "stream_url", F.lit(run_at).cast("timestamp_ntz").alias("created_at"))
+    return with_default_created_at(
+        insert_if_absent(cameras, offers).select("id", "name", "stream_url"), run_at)
+
+
+def with_default_created_at(rows: DataFrame, now) -> DataFrame:
+    """Fill ``created_at`` with ``now`` when the column is not given.
+
+    A given column is kept as it is, explicit nulls included.
+    """
+    if "created_at" in rows.columns:
+        return rows
+    return rows.withColumn("created_at", F.lit(now).cast("timestamp_ntz"))

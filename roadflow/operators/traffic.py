@@ -8,6 +8,7 @@ NaN above every number (Spark's double ordering), and the newest reading first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +53,8 @@ def paginate(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataF
     """Rows at positions skip+1 .. skip+limit of ``order``, with the position.
 
     Small pages plan as a top-k (``TakeOrderedAndProject``): each partition
-    keeps its best skip+limit rows, so no global sort happens. Deep pages fall
-    back to a distributed range sort with partition-wise numbering.
+    keeps its best skip+limit rows, so no global sort happens. Deep pages are
+    numbered by a distributed range sort instead (see ``number_sorted``).
     """
     cols = df.columns
     end = skip + limit
@@ -64,13 +65,32 @@ def paginate(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataF
         ranked = top.withColumn("position",
                                 F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return ranked.filter(F.col("position") > skip).select("position", *cols)
-    spark = df.sparkSession
-    indexed = df.orderBy(*order).rdd.zipWithIndex()
-    page = indexed.filter(lambda p: skip <= p[1] < end).map(
-        lambda p: (p[1] + 1, *p[0]))
-    schema = "position bigint, " + ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return spark.createDataFrame(page, schema)
+    numbered = number_sorted(df, order)
+    return (numbered.filter((F.col("position") > skip) & (F.col("position") <= end))
+            .select("position", *cols))
+
+
+def number_sorted(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """All rows with their 1-based position under ``order``, without one task.
+
+    Rows are range-partitioned and sorted within partitions; each row's index
+    within its partition comes from ``monotonically_increasing_id`` (partition
+    index in the upper bits), and a prefix sum over the per-partition counts,
+    one row per partition and so safe to broadcast, turns it into a global
+    position. The numbered rows are persisted so both passes see the same rows.
+    """
+    partitions = partitions or df.sparkSession.sparkContext.defaultParallelism
+    numbered = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_index", F.monotonically_increasing_id()
+                            - F.shiftleft(F.col("_part").cast("bigint"), 33))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_offset", F.coalesce(before, F.lit(0)).cast("bigint")))
+    return (numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+            .withColumn("position", F.col("_offset") + F.col("_index") + 1)
+            .drop("_part", "_index", "_offset"))
 
 
 def recent_filter(readings: DataFrame, now: float, minutes: int = 10) -> DataFrame:

@@ -60,30 +60,45 @@ def with_event_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn(EVENT_DATE, event_date(F.col("timestamp")))
 
 
+# Batches with at most this many keys are broadcast to find their stored copies.
+BROADCAST_KEYS_MAX_ROWS = 5_000_000
+
+
 def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
                   date_col: str, schema: T.StructType) -> None:
     """Append the rows of ``batch`` whose ``keys`` are not stored yet.
 
     The table at ``path`` (created with ``schema`` when absent) is partitioned
     by the date column ``date_col``, which must be a function of the keys.
-    ``batch`` holds one row per key and is evaluated twice (its date span,
-    then the append), so callers pass a persisted or cheap frame. Stored keys
-    are read only from the dates the batch covers (partition pruning); the
-    anti join drops keys already present, so a replayed batch appends nothing.
+    ``batch`` holds one row per key and is evaluated more than once (its size
+    and date span, then the append), so callers pass a persisted or cheap
+    frame. Stored keys are read only from the dates the batch covers
+    (partition pruning). When the batch is small enough, its keys are
+    broadcast to pick the stored copies out of the scan, so the stored table
+    is never shuffled; the anti join then drops keys already present, and a
+    replayed batch appends nothing. Keys compare null-safely.
     """
     ensure_table(spark, path, schema)
-    span = batch.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    span = batch.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"),
+                     F.count(F.lit(1)).alias("n")).first()
     if span is None or span["lo"] is None:
         return
+    both = keys + [date_col]
     stored = (spark.read.schema(schema).parquet(path)
               .filter(F.col(date_col).between(span["lo"], span["hi"]))
-              .select(*[F.col(k).alias(f"_stored_{k}") for k in keys + [date_col]]))
-    # Keys compare null-safely: a stored key with a null part still matches.
-    same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys + [date_col]]
-    cond = same[0]
-    for more in same[1:]:
-        cond = cond & more
-    fresh = batch.join(stored, cond, "left_anti")
+              .select(*[F.col(k).alias(f"_stored_{k}") for k in both]))
+
+    def same(left: str, right: str) -> F.Column:
+        cond = None
+        for k in both:
+            c = F.col(f"{left}{k}").eqNullSafe(F.col(f"{right}{k}"))
+            cond = c if cond is None else cond & c
+        return cond
+
+    if span["n"] <= BROADCAST_KEYS_MAX_ROWS:
+        wanted = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in both])
+        stored = stored.join(F.broadcast(wanted), same("_stored_", "_batch_"), "left_semi")
+    fresh = batch.join(stored, same("", "_stored_"), "left_anti")
     (fresh.select(*schema.fieldNames())
      .write.mode("append").partitionBy(date_col).parquet(path))
 
