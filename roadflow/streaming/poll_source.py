@@ -124,7 +124,7 @@ def prepare_links(spark: SparkSession, tables_dir: str, out_dir: str, base: str)
 
 
 def land_sweep(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
-    """Land raw responses keyed by (cycle, line), then classify the new ones."""
+    """Land raw responses keyed by (cycle, line); readings are classified from there."""
     raw = (batch.withColumn(RAW_DATE, store.event_date(F.col("fetched_at")))
            .persist())
     try:
