@@ -74,6 +74,16 @@ def link_gaps(readings: DataFrame, gap_limit: float = 300,
                     F.col("to_timestamp").alias("gap_end"), gap.alias("gap_seconds")))
 
 
+def link_outage_summary(readings: DataFrame, gap_limit: float = 300,
+                        bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per link and UTC day of a gap's start: gaps, their total and longest length."""
+    gaps = link_gaps(readings, gap_limit, bucket_seconds)
+    return (gaps.groupBy("link_id", utc_day(F.col("gap_start")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("gaps"),
+                 F.sum("gap_seconds").alias("gap_seconds"),
+                 F.max("gap_seconds").alias("longest_gap_seconds")))
+
+
 def stuck_readings(readings: DataFrame, min_run: int = 5,
                    bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of at least ``min_run`` consecutive readings with frozen values."""

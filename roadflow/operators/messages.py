@@ -26,7 +26,13 @@ REASONS = [NOT_AN_OBJECT, NULL_LINK_ID, LONG_LINK_ID, NULL_TIMESTAMP]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(RECORD_ID)
+    """One row per record identity.
+
+    Landed copies of a record are identical rows, so a plain distinct removes
+    them; it plans as a hash aggregate, where de-duplicating on the identity
+    alone would need a sort-based one.
+    """
+    return records.distinct()
 
 
 def decoded(records: DataFrame) -> DataFrame:

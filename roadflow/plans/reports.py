@@ -31,6 +31,10 @@ def link_gaps(spark: SparkSession, tables_dir: str, gap_limit: float = 300) -> D
     return ops.link_gaps(_readings(spark, tables_dir), gap_limit)
 
 
+def link_outage_summary(spark: SparkSession, tables_dir: str, gap_limit: float = 300) -> DataFrame:
+    return ops.link_outage_summary(_readings(spark, tables_dir), gap_limit)
+
+
 def stuck_readings(spark: SparkSession, tables_dir: str, min_run: int = 5) -> DataFrame:
     return ops.stuck_readings(_readings(spark, tables_dir), min_run)
 

@@ -37,6 +37,7 @@ JOBS = {
     "link_daily_stats": reports.link_daily_stats,
     "link_gaps": reports.link_gaps,
     "stuck_readings": reports.stuck_readings,
+    "link_outage_summary": reports.link_outage_summary,
     "speed_drop_events": reports.speed_drop_events,
     "congestion_anomalies": reports.congestion_anomalies,
     "link_list_scan": reports.link_list_scan,
