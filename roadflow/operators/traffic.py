@@ -150,7 +150,7 @@ def latest_per_link(readings: DataFrame) -> DataFrame:
 
 
 def link_history_shipped(readings: DataFrame, link_id: str, limit: int = 50) -> DataFrame:
-    """Link history as the shipped service returns it: only its first row."""
+    """Link history collapsed to one row: only the newest reading of the link."""
     page = link_history(readings, link_id, limit)
     return page.filter(F.col("position") == 1).select(*READING_COLUMNS)
 
