@@ -58,6 +58,7 @@ def land_classified(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """
     landing = f"{out_dir}/responses"
     (ops.classify(_responses(spark, tables_dir)).select(*LANDING_COLUMNS)
+     .repartitionByRange("outcome", "link_id", "fetched_at")
      .write.mode("overwrite").partitionBy("outcome").parquet(landing))
     return landing
 

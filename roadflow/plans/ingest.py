@@ -76,17 +76,23 @@ def ingest_records(spark: SparkSession, records: DataFrame, table_path: str,
                .persist(StorageLevel.MEMORY_AND_DISK))
     record_id = ["topic", "partition", "offset"]
     try:
-        store.append_absent(spark, quarantine_path,
-                            decoded.filter(F.col("reason").isNotNull()),
-                            record_id, RECORD_DATE, QUARANTINE)
+        # One pass sizes all three outputs: date spans and row counts.
+        bad, good_flag = F.col("reason").isNotNull(), F.col("reason").isNull()
+        day = store.event_date(F.col("timestamp"))
+        s = decoded.agg(
+            F.min(F.when(bad, F.col(RECORD_DATE))), F.max(F.when(bad, F.col(RECORD_DATE))),
+            F.count_if(bad),
+            F.min(F.when(good_flag, F.col(RECORD_DATE))), F.max(F.when(good_flag, F.col(RECORD_DATE))),
+            F.count_if(good_flag),
+            F.min(F.when(good_flag, day)), F.max(F.when(good_flag, day))).first()
+        store.append_absent(spark, quarantine_path, decoded.filter(bad),
+                            record_id, RECORD_DATE, QUARANTINE, (s[0], s[1], s[2]))
         good = ops.accepted(decoded)
         if accepted_path:
-            store.append_absent(spark, accepted_path, good, record_id, RECORD_DATE, ACCEPTED_LOG)
-        readings = ops.earliest_per_key(good).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.append_new_readings(spark, table_path, readings)
-        finally:
-            readings.unpersist()
+            store.append_absent(spark, accepted_path, good, record_id, RECORD_DATE, ACCEPTED_LOG,
+                                (s[3], s[4], s[5]))
+        readings = ops.earliest_per_key(good)
+        store.append_new_readings(spark, table_path, readings, (s[6], s[7], s[5]))
     finally:
         decoded.unpersist()
 

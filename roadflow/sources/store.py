@@ -64,28 +64,51 @@ def with_event_date(readings: DataFrame) -> DataFrame:
 BROADCAST_KEYS_MAX_ROWS = 5_000_000
 
 
+def write_by_date(rows: DataFrame, path: str, date_col: str, keys: list[str]) -> None:
+    """Append ``rows`` partitioned by ``date_col``, a few files per date.
+
+    Rows are range-partitioned on (date, keys) first, so each task writes one
+    or two dates instead of every task writing a file for every date; the
+    keys in the range spread a busy date over several tasks, and adaptive
+    execution merges the ranges of a small batch into one task.
+    """
+    (rows.repartitionByRange(date_col, *keys)
+     .write.mode("append").partitionBy(date_col).parquet(path))
+
+
+def date_span(batch: DataFrame, date_col: str) -> tuple:
+    """(first date, last date, rows) of a batch; one small aggregate."""
+    row = batch.agg(F.min(date_col), F.max(date_col), F.count(F.lit(1))).first()
+    return row[0], row[1], row[2]
+
+
 def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                  date_col: str, schema: T.StructType) -> None:
+                  date_col: str, schema: T.StructType, span: tuple | None = None) -> None:
     """Append the rows of ``batch`` whose ``keys`` are not stored yet.
 
     The table at ``path`` (created with ``schema`` when absent) is partitioned
     by the date column ``date_col``, which must be a function of the keys.
-    ``batch`` holds one row per key and is evaluated more than once (its size
-    and date span, then the append), so callers pass a persisted or cheap
-    frame. Stored keys are read only from the dates the batch covers
-    (partition pruning). When the batch is small enough, its keys are
-    broadcast to pick the stored copies out of the scan, so the stored table
-    is never shuffled; the anti join then drops keys already present, and a
-    replayed batch appends nothing. Keys compare null-safely.
+    ``batch`` holds one row per key. ``span`` is the batch's (first date, last
+    date, row count) when the caller already knows it (``date_span``). Stored
+    keys are read only from the dates the batch covers (partition pruning).
+    When the batch is small enough, its keys are broadcast to pick the stored
+    copies out of the scan, so the stored table is never shuffled; the anti
+    join then drops keys already present, and a replayed batch appends
+    nothing. Keys compare null-safely.
     """
-    ensure_table(spark, path, schema)
-    span = batch.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-    if span is None or span["lo"] is None:
+    lo, hi, n = span if span is not None else date_span(batch, date_col)
+    if not exists(spark, path):
+        if n:
+            # Nothing is stored yet: the first batch creates the table.
+            write_by_date(batch.select(*schema.fieldNames()), path, date_col, keys)
+        else:
+            ensure_table(spark, path, schema)
+        return
+    if not n or lo is None:
         return
     both = keys + [date_col]
     stored = (spark.read.schema(schema).parquet(path)
-              .filter(F.col(date_col).between(span["lo"], span["hi"]))
+              .filter(F.col(date_col).between(lo, hi))
               .select(*[F.col(k).alias(f"_stored_{k}") for k in both]))
 
     def same(left: str, right: str) -> F.Column:
@@ -95,15 +118,15 @@ def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
             cond = c if cond is None else cond & c
         return cond
 
-    if span["n"] <= BROADCAST_KEYS_MAX_ROWS:
+    if n <= BROADCAST_KEYS_MAX_ROWS:
         wanted = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in both])
         stored = stored.join(F.broadcast(wanted), same("_stored_", "_batch_"), "left_semi")
     fresh = batch.join(stored, same("", "_stored_"), "left_anti")
-    (fresh.select(*schema.fieldNames())
-     .write.mode("append").partitionBy(date_col).parquet(path))
+    write_by_date(fresh.select(*schema.fieldNames()), path, date_col, keys)
 
 
-def append_new_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
+def append_new_readings(spark: SparkSession, path: str, batch: DataFrame,
+                        span: tuple | None = None) -> None:
     """Append readings of ``batch`` (one per key) whose key is not stored yet."""
     append_absent(spark, path, with_event_date(batch), ["link_id", "timestamp"],
-                  EVENT_DATE, READINGS_STORED)
+                  EVENT_DATE, READINGS_STORED, span)
