@@ -62,9 +62,22 @@ def link_daily_stats(readings: DataFrame) -> DataFrame:
                  F.count_if(t.isNull() | (t <= 0)).alias("bad_travel_times")))
 
 
+def _bucket_for(readings: DataFrame, bucket_seconds: float | None) -> float:
+    """Bucket length for neighbour search, sized on the raw table.
+
+    Sizing reads two columns of the stored table with a partial aggregate;
+    doing it before any de-duplication keeps that shuffle from running twice.
+    Raw counts bound the de-duplicated ones from above.
+    """
+    if bucket_seconds is not None:
+        return bucket_seconds
+    return sequence.bucket_seconds_for(timed(readings), "link_id")
+
+
 def link_gaps(readings: DataFrame, gap_limit: float = 300,
               bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Stretches longer than ``gap_limit`` s between a link's readings."""
+    bucket_seconds = _bucket_for(readings, bucket_seconds)
     stamps = timed(readings).select("link_id", "timestamp").dropDuplicates()
     pairs = sequence.adjacent_pairs(stamps, "link_id", ["timestamp"], ["timestamp"],
                                     bucket_seconds=bucket_seconds)
@@ -77,7 +90,7 @@ def link_gaps(readings: DataFrame, gap_limit: float = 300,
 def link_outage_summary(readings: DataFrame, gap_limit: float = 300,
                         bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per link and UTC day of a gap's start: gaps, their total and longest length."""
-    gaps = link_gaps(readings, gap_limit, bucket_seconds)
+    gaps = link_gaps(readings, gap_limit, _bucket_for(readings, bucket_seconds))
     return (gaps.groupBy("link_id", utc_day(F.col("gap_start")).alias("day"))
             .agg(F.count(F.lit(1)).alias("gaps"),
                  F.sum("gap_seconds").alias("gap_seconds"),
@@ -87,6 +100,7 @@ def link_outage_summary(readings: DataFrame, gap_limit: float = 300,
 def stuck_readings(readings: DataFrame, min_run: int = 5,
                    bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of at least ``min_run`` consecutive readings with frozen values."""
+    bucket_seconds = _bucket_for(readings, bucket_seconds)
     rows = timed(readings).dropDuplicates(READING_COLUMNS)
     found = sequence.runs(rows, "link_id", ["timestamp", "avg_speed", "travel_time"],
                           ["avg_speed", "travel_time"], bucket_seconds=bucket_seconds)
@@ -98,6 +112,7 @@ def speed_drop_events(readings: DataFrame, drop_share: float = 0.5,
                       within_seconds: float = 300,
                       bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive readings where speed falls by ``drop_share`` within a short time."""
+    bucket_seconds = _bucket_for(readings, bucket_seconds)
     s = F.col("avg_speed")
     rows = (timed(readings).filter(s.isNotNull() & ~F.isnan(s) & (s > 0) & (s != float("inf")))
             .dropDuplicates(READING_COLUMNS))
