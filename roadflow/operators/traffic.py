@@ -164,16 +164,35 @@ def recent_latest_per_link(readings: DataFrame, now: float, minutes: int = 10,
             .filter(F.col("position") == F.col("_first")).drop("_first"))
 
 
-def link_stats(readings: DataFrame) -> DataFrame:
+def link_stats(readings: DataFrame, scale: int | None = None) -> DataFrame:
     """Per link: mean of the non-null speeds and the number of rows.
 
     A hash aggregate with map-side partial aggregation: each task ships one
     partial (sum, count) per link, so a busy link costs no more shuffle than a
-    quiet one.
+    quiet one. With ``scale`` the finite speeds are summed as decimals rounded
+    to ``scale`` places, an exact sum whose result does not depend on how the
+    rows are split over tasks; NaN and infinities keep their meaning.
     """
-    return readings.groupBy("link_id").agg(
-        F.avg("avg_speed").alias("avg_speed_mean"),
-        F.count(F.lit(1)).alias("count"))
+    if scale is None:
+        mean = F.avg("avg_speed")
+    else:
+        mean = exact_mean(F.col("avg_speed"), scale)
+    return readings.groupBy("link_id").agg(mean.alias("avg_speed_mean"),
+                                           F.count(F.lit(1)).alias("count"))
+
+
+def exact_mean(x: Column, scale: int) -> Column:
+    """Mean of non-null doubles with an exact decimal sum of the finite ones."""
+    finite = F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x)
+    total = F.sum(finite.cast(f"decimal(38,{scale})"))
+    nans = F.count_if(F.isnan(x))
+    pos = F.count_if(x == float("inf"))
+    neg = F.count_if(x == float("-inf"))
+    return (F.when(F.count(x) == 0, F.lit(None).cast("double"))
+            .when((nans > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
+            .when(pos > 0, F.lit(float("inf")))
+            .when(neg > 0, F.lit(float("-inf")))
+            .otherwise(total.cast("double") / F.count(finite)))
 
 
 def recent_link_stats(readings: DataFrame, now: float, minutes: int = 10) -> DataFrame:
