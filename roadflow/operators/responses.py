@@ -47,10 +47,12 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the RDD layer
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def classify(responses: DataFrame, keep_digest: bool = False) -> DataFrame:

@@ -111,6 +111,7 @@ def runs(rows: DataFrame, key: str, order: list[str], values: list[str],
                .groupBy(key, "_chain")
                .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
                     F.sum("_len").alias("_len"), F.first("_v").alias("_v")))
+    # Both branches read ``pieces``; adaptive execution reuses its shuffle.
     whole = interior.select(key, "_start", "_end", "_len", "_v").unionByName(
         chained.select(key, "_start", "_end", "_len", "_v"))
     return whole.select(key, F.col(f"_start.{ts}").alias("run_start"),
