@@ -8,7 +8,6 @@ NaN above every number (Spark's double ordering), and the newest reading first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,14 +76,19 @@ def number_sorted(df: DataFrame, order: list[Column], partitions: int | None = N
     within its partition comes from ``monotonically_increasing_id`` (partition
     index in the upper bits), and a prefix sum over the per-partition counts,
     one row per partition and so safe to broadcast, turns it into a global
-    position. The numbered rows are persisted so both passes see the same rows.
+    position. Range bounds come from a sample, and a second shuffle could
+    draw other bounds, so the numbered rows are checkpointed once (to the
+    shared checkpoint folder) and both uses read the same files.
     """
+    from roadflow.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     partitions = partitions or df.sparkSession.sparkContext.defaultParallelism
     numbered = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_index", F.monotonically_increasing_id()
                             - F.shiftleft(F.col("_part").cast("bigint"), 33))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .checkpoint(eager=True))
     before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(before, F.lit(0)).cast("bigint")))
