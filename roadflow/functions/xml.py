@@ -56,11 +56,16 @@ def read_body(body: str | None) -> tuple:
 
 
 @F.pandas_udf(BODY_FIELDS)
-def parse_body(bodies: pd.Series) -> pd.DataFrame:
+def _parse_body(bodies: pd.Series) -> pd.DataFrame:
     parsed = [read_body(b) for b in bodies.tolist()]
     return pd.DataFrame(parsed, columns=BODY_FIELDS.fieldNames())
 
 
+# Marked non-deterministic only so that the optimiser never copies the call
+# into a pushed-down filter: each body is then parsed exactly once.
+parse_body = _parse_body.asNondeterministic()
+
+
 def parsed_body(body: Column) -> Column:
     """Struct of BODY_FIELDS for one response body (null body: not well-formed)."""
     spark = SparkSession.getActiveSession()
