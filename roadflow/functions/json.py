@@ -46,12 +46,19 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _as_double(v: Column) -> Column:
+def _as_double(v: Column, text: Column, field: str) -> Column:
+    """A JSON number as a double, exactly as written.
+
+    Decimals are converted from their text (one rounding). A decimal zero has
+    lost its sign, so a zero is re-read from the message itself to keep -0.0.
+    """
     kind = _kind(v)
+    decimal = F.try_variant_get(v, "$", "string").cast("double")
+    written = F.get_json_object(text, f"$.{field}").cast("double")
     return (F.when(kind.isin(*_FLOATING) | kind.isin(*_INTEGRAL),
                    F.try_variant_get(v, "$", "double"))
             .when(kind.startswith("DECIMAL"),
-                  F.try_variant_get(v, "$", "string").cast("double")))
+                  F.when(decimal == 0, F.coalesce(written, decimal)).otherwise(decimal)))
 
 
 def _as_int(v: Column) -> Column:
@@ -70,12 +77,13 @@ def decode_reading(value: Column) -> Column:
     ``decodable`` is true when the value is text holding one JSON object; the
     fields of anything else are null.
     """
-    parsed = F.from_json(value.cast("string"), _VARIANT_SCHEMA,
+    text = value.cast("string")
+    parsed = F.from_json(text, _VARIANT_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     decodable = F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
     return F.struct(
         decodable.alias("decodable"),
         _as_id(parsed["link_id"]).alias("link_id"),
-        _as_double(parsed["avg_speed"]).alias("avg_speed"),
+        _as_double(parsed["avg_speed"], text, "avg_speed").alias("avg_speed"),
         _as_int(parsed["travel_time"]).alias("travel_time"),
-        _as_double(parsed["timestamp"]).alias("timestamp"))
+        _as_double(parsed["timestamp"], text, "timestamp").alias("timestamp"))

@@ -3,7 +3,7 @@
 import math
 import struct
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ def bits(x):
 
 @SETTINGS
 @given(rows=readings)
+@example(rows=[("z", -0.0, 0, -0.0), ("z", 5e-324, -2**31, -1.7976931348623157e308)])
 def test_json_round_trip_is_exact(spark, rows):
     df = spark.createDataFrame(rows, schemas.READINGS)
     enc = df.select("*", encode_reading(F.col("link_id"), F.col("avg_speed"), F.col("travel_time"),
