@@ -101,4 +101,6 @@ def with_default_created_at(rows: DataFrame, now) -> DataFrame:
     """
     if "created_at" in rows.columns:
         return rows
-    return rows.withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
+    # Built from the wall-clock text, so no time zone can shift it.
+    text = now.isoformat(sep=" ") if hasattr(now, "isoformat") else str(now)
+    return rows.withColumn("created_at", F.lit(text).cast("timestamp_ntz"))
