@@ -114,12 +114,16 @@ def register(spark: SparkSession, transport: Callable | None = None) -> str:
 
 
 def prepare_links(spark: SparkSession, tables_dir: str, out_dir: str, base: str) -> str:
-    """Write the numbered link list with request URLs (key as placeholder)."""
+    """Write the numbered link list with request URLs (key as placeholder).
+
+    Line numbers are unique, not consecutive; shards pick lines by their
+    number modulo the shard count, so every line belongs to one shard.
+    """
     path = f"{out_dir}/links"
     ids = link_ops.link_list_scan(tables.link_lines(spark, tables_dir))
     (link_ops.request_urls(ids, base)
      .withColumn("line_no", F.monotonically_increasing_id())
-     .coalesce(1).write.mode("overwrite").parquet(path))
+     .write.mode("overwrite").parquet(path))
     return path
 
 

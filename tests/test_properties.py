@@ -81,3 +81,30 @@ def test_outcomes_sum_to_distinct_responses(spark, rows):
     counts = responses.classify_responses(df).groupBy("outcome").count().collect()
     assert sum(r["count"] for r in counts) == len(set(rows))
     assert {r.outcome for r in counts} <= set(responses.OUTCOMES)
+
+
+space = st.sampled_from([" ", "\t", "\n", "\r", "　", " ", ""])
+number_text = st.builds(
+    lambda a, sign, whole, dot, frac, exp, b: f"{a}{sign}{whole}{dot}{frac}{exp}{b}",
+    space, st.sampled_from(["", "+", "-"]), st.text("0123456789", max_size=4),
+    st.sampled_from(["", "."]), st.text("0123456789", max_size=3),
+    st.sampled_from(["", "e5", "E-2", "e+10", "e", "e999"]), space)
+word_text = st.builds(lambda a, sign, w, b: f"{a}{sign}{w}{b}", space,
+                      st.sampled_from(["", "+", "-"]),
+                      st.sampled_from(["nan", "NaN", "inf", "INF", "Infinity", "infinity", "infx"]),
+                      space)
+texts = st.lists(st.one_of(number_text, word_text, st.text(max_size=6)), min_size=1, max_size=50)
+
+
+@SETTINGS
+@given(values=texts)
+def test_measure_texts_follow_the_number_rules(spark, values):
+    from tests import brute
+    from roadflow.functions.numbers import to_speed, to_travel_time
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = df.select("t", to_speed(F.col("t")).alias("s"), to_travel_time(F.col("t")).alias("i")).collect()
+    for r in got:
+        want_s, want_i = brute.speed_of(r.t), brute.travel_of(r.t)
+        assert bits(r.s) == bits(want_s), r.t
+        assert r.i == want_i, r.t
