@@ -61,6 +61,7 @@ def paginate(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataF
         return df.limit(0).select(F.lit(0).cast("bigint").alias("position"), *cols)
     if end <= TOP_K_ROWS:
         top = df.orderBy(*order).limit(end)
+        # The top-k result holds at most skip + limit rows; one task numbers it.
         ranked = top.withColumn("position",
                                 F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return ranked.filter(F.col("position") > skip).select("position", *cols)
@@ -89,6 +90,7 @@ def number_sorted(df: DataFrame, order: list[Column], partitions: int | None = N
                 .withColumn("_index", F.monotonically_increasing_id()
                             - F.shiftleft(F.col("_part").cast("bigint"), 33))
                 .checkpoint(eager=True))
+    # One row per range partition: a prefix sum over them is tiny.
     before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(before, F.lit(0)).cast("bigint")))
