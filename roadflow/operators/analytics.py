@@ -88,7 +88,8 @@ def link_gaps(readings: DataFrame, gap_limit: float = 300,
 
 
 def link_outage_summary(readings: DataFrame, gap_limit: float = 300,
-                        bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                        bucket_seconds: float | None = sequence.DEFAULT_BUCKET_SECONDS,
+                        ) -> DataFrame:
     """Per link and UTC day of a gap's start: gaps, their total and longest length."""
     gaps = link_gaps(readings, gap_limit, _bucket_for(readings, bucket_seconds))
     return (gaps.groupBy("link_id", utc_day(F.col("gap_start")).alias("day"))

@@ -107,7 +107,8 @@ def runs(rows: DataFrame, key: str, order: list[str], values: list[str],
                  & prev["_v"].eqNullSafe(F.col("_v")))
     chained = (edges.withColumn("_prev", F.lag(F.struct("_b", "_run", "_runs", "_v")).over(we))
                .withColumn("_new", F.when(continues, 0).otherwise(1))
-               .withColumn("_chain", F.sum("_new").over(we.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_chain",
+                           F.sum("_new").over(we.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy(key, "_chain")
                .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
                     F.sum("_len").alias("_len"), F.first("_v").alias("_v")))

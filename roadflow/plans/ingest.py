@@ -82,7 +82,8 @@ def ingest_records(spark: SparkSession, records: DataFrame, table_path: str,
         s = decoded.agg(
             F.min(F.when(bad, F.col(RECORD_DATE))), F.max(F.when(bad, F.col(RECORD_DATE))),
             F.count_if(bad),
-            F.min(F.when(good_flag, F.col(RECORD_DATE))), F.max(F.when(good_flag, F.col(RECORD_DATE))),
+            F.min(F.when(good_flag, F.col(RECORD_DATE))),
+            F.max(F.when(good_flag, F.col(RECORD_DATE))),
             F.count_if(good_flag),
             F.min(F.when(good_flag, day)), F.max(F.when(good_flag, day))).first()
         store.append_absent(spark, quarantine_path, decoded.filter(bad),
@@ -113,7 +114,8 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored_readings(spark, table_path)
 
 
-def responses_to_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def responses_to_table(spark: SparkSession, tables_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
     """Responses -> readings -> JSON messages -> keyed readings table."""
     out_dir = out_dir or workspace.new_run_dir(spark, "chain")
     topic_dir = f"{out_dir}/topic"
