@@ -14,7 +14,7 @@ value: decimals are converted from their text, doubles taken as parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FIELDS = ["link_id", "avg_speed", "travel_time", "timestamp"]
@@ -71,15 +71,17 @@ def _as_id(v: Column) -> Column:
     return F.when((kind == "STRING") | numeric, F.try_variant_get(v, "$", "string"))
 
 
-def decode_reading(value: Column) -> Column:
-    """Struct(decodable, link_id, avg_speed, travel_time, timestamp) of a value.
+def parse_value(value: Column) -> Column:
+    """The value parsed into VARIANT fields (the first half of ``decode_reading``)."""
+    return F.from_json(value.cast("string"), _VARIANT_SCHEMA,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
-    ``decodable`` is true when the value is text holding one JSON object; the
-    fields of anything else are null.
+
+def reading_of(parsed: Column, text: Column) -> Column:
+    """Struct(decodable, link_id, avg_speed, travel_time, timestamp) of a parse.
+
+    ``parsed`` is ``parse_value`` of the value and ``text`` the value as text.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, _VARIANT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     decodable = F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
     return F.struct(
         decodable.alias("decodable"),
@@ -87,3 +89,27 @@ def decode_reading(value: Column) -> Column:
         _as_double(parsed["avg_speed"], text, "avg_speed").alias("avg_speed"),
         _as_int(parsed["travel_time"]).alias("travel_time"),
         _as_double(parsed["timestamp"], text, "timestamp").alias("timestamp"))
+
+
+def decode_reading(value: Column) -> Column:
+    """Struct(decodable, link_id, avg_speed, travel_time, timestamp) of a value.
+
+    ``decodable`` is true when the value is text holding one JSON object; the
+    fields of anything else are null.
+    """
+    return reading_of(parse_value(value), value.cast("string"))
+
+
+def with_decoded(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``df`` with a ``decode_reading`` struct column ``name``, parsed once per row.
+
+    The parse is kept in a projection of its own. Catalyst would otherwise copy
+    the whole decode into any filter on a decoded field that it pushes down, and
+    parse every record twice; tying the parse to the (non-deterministic)
+    partition id keeps that projection in place. The value is unchanged, since
+    a partition id is never negative.
+    """
+    once = F.when(F.spark_partition_id() >= 0, parse_value(F.col(value)))
+    parsed = df.withColumn("_parsed", once).withColumn("_text", F.col(value).cast("string"))
+    return (parsed.withColumn(name, reading_of(F.col("_parsed"), F.col("_text")))
+            .drop("_parsed", "_text"))

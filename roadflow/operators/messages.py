@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.json import decode_reading
+from roadflow.functions.json import with_decoded
 from roadflow.schemas import MAX_ID_CHARS
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -41,10 +41,8 @@ def decoded(records: DataFrame) -> DataFrame:
     Works on batch and streaming frames alike; de-duplication of record copies
     is left to the caller.
     """
-    d = records.select(
-        *RECORD_ID, "value",
-        F.col("timestamp").alias("record_time"),
-        decode_reading(F.col("value")).alias("d"))
+    d = with_decoded(records.select(*RECORD_ID, "value",
+                                    F.col("timestamp").alias("record_time")), "value", "d")
     reason = (F.when(~F.col("d.decodable"), F.lit(NOT_AN_OBJECT))
               .when(F.col("d.link_id").isNull(), F.lit(NULL_LINK_ID))
               .when(F.length("d.link_id") > MAX_ID_CHARS, F.lit(LONG_LINK_ID))
