@@ -10,10 +10,10 @@ puts sets with a common beginning side by side. Walking the tree in that order
 counts the overlap of a shared beginning once for all sets below it, and leaves a
 branch when what remains of either set can't reach the overlap needed.
 
-A large group of copies has far more pairs than members. So classes are first
-compared with the least class of each shingle only, then with a few members of
-the largest group that has the shingle, which joins nearly all there is to join. Then all
-pairs follow that aren't in one group yet; none that could join two is left out.
+A large group of copies has far more pairs than members. So the classes that have
+a shingle are first compared with the least of them only, which joins most of
+what there is to join. Then just those are compared that aren't in one group yet;
+none that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -37,9 +37,8 @@ PERCENT = 75
 SLOT_BITS = 22
 #: A class with many candidates is compared with them in so many tasks.
 SPREAD = 32
-#: Turns of comparing with a few members of a shingle's largest group, and how many members.
-TURNS = 2
-CHOICES = 8
+#: Classes that a task compares with as many others of a block.
+PART = 512
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,38 +123,14 @@ def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspa
     return work.store(rows.sortWithinPartitions("token").mapInArrow(kept, kind).distinct(), "prefixes")
 
 
-def _first_pairs(prefixes: DataFrame) -> DataFrame:
-    """Every class with the least class of each of its shared shingles."""
-    least = prefixes.groupBy("token").agg(F.min(F.struct("name", "n")).alias("c"), F.max("name").alias("last"))
-    pairs = prefixes.join(least.where("c.name < last"), "token").where("name != c.name")
-    return pairs.where(_may_link(F.col("n"), F.col("c.n"))).select(
-        "name", F.col("c.name").alias("probe")).distinct()
+def _blocks(prefixes: DataFrame, work: tables.Workspace) -> DataFrame:
+    """``probe, name, n``: each shared shingle's classes, under the least class that has it.
 
-
-def _mixed(prefixes: DataFrame, groups: DataFrame, work: tables.Workspace) -> DataFrame:
-    """The prefixes whose shingle lies in several groups: ``root`` and the largest, ``main``."""
-    placed = work.store(prefixes.join(groups, prefixes["name"] == groups["node"], "left").select(
-        "token", "name", "n", F.coalesce("root", "name").alias("root")), "placed")
-    sizes = placed.groupBy("token", "root").count().groupBy("token").agg(
-        F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-    return work.store(placed.join(sizes.where("roots > 1"), "token"), "mixed")
-
-
-def _chosen_pairs(mixed: DataFrame, turn: int) -> DataFrame:
-    """Members of smaller groups with one member of the largest, another one in each turn."""
-    seed = F.pmod(F.col("token"), F.lit(CHOICES))
-    chosen = mixed.where("root = main").groupBy("token").agg(
-        F.min_by(F.struct("name", "n"), F.xxhash64("name", seed, F.lit(turn))).alias("c"))
-    pairs = mixed.where("root != main").join(chosen, "token").where(_may_link(F.col("n"), F.col("c.n")))
-    return pairs.select("name", F.col("c.name").alias("probe")).distinct()
-
-
-def _all_pairs(mixed: DataFrame) -> DataFrame:
-    """Members of smaller groups with all members of other groups that share the shingle."""
-    few = mixed.where("root != main").select("token", F.col("name").alias("probe"), F.col("n").alias("m"),
-                                             F.col("root").alias("other"))
-    pairs = mixed.join(few, "token").where("root != other").where(_may_link(F.col("n"), F.col("m")))
-    return pairs.select(F.greatest("name", "probe").alias("name"), F.least("name", "probe").alias("probe")).distinct()
+    Two classes with a shingle in common meet in at least one block.
+    """
+    least = prefixes.groupBy("token").agg(F.min("name").alias("probe"), F.max("name").alias("last"))
+    return work.store(prefixes.join(least.where("probe < last"), "token").select(
+        "probe", "name", "n").distinct(), "blocks")
 
 
 def _may_link(a, b):
@@ -173,6 +148,8 @@ class TreeWalk:
         self.overlap = np.zeros(1, np.int64)  # at each depth of the path that was counted
 
     def links(self, found: np.ndarray) -> bool:
+        if 100 * min(len(self.probe), len(found)) < PERCENT * max(len(self.probe), len(found)):
+            return False
         size = min(len(self.path), len(found), len(self.overlap) - 1)
         differs = np.flatnonzero(self.path[:size] != found[:size])
         depth = int(differs[0]) if len(differs) else size
@@ -191,37 +168,79 @@ class TreeWalk:
         return depth == len(found) and total >= needed
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, work: tables.Workspace, label: str) -> DataFrame:
-    """The pairs whose sets are alike enough, as links ``a, b``."""
-    part = F.pmod(F.hash("name"), F.lit(SPREAD))
-    pairs = work.store(pairs.withColumn("part", part), f"{label}-pairs")
-    probes = pairs.select("probe", "part").distinct().join(
-        sets, F.col("probe") == sets["name"]).select("probe", "part", F.lit(None).cast("long").alias("name"), "tokens")
-    found = pairs.join(sets, "name").select("probe", "part", "name", "tokens")
+def _first_links(blocks: DataFrame, sets: DataFrame, work: tables.Workspace) -> DataFrame:
+    """Links between a block's least class and its others."""
+    sizes = blocks.where("name = probe").select("probe", F.col("n").alias("m"))
+    others = blocks.where("name != probe").join(sizes, "probe").where(_may_link(F.col("n"), F.col("m")))
+    parts = others.select("probe", "name", F.pmod(F.hash("name"), F.lit(SPREAD)).alias("part"), F.lit(0).alias("side"))
+    probes = parts.select("probe", F.col("probe").alias("name"), "part", F.lit(0).alias("side")).distinct()
+    return _compared(probes.withColumn("root", F.lit(0).cast("long")),
+                     parts.withColumn("root", F.lit(1).cast("long")), sets, work, "first-links")
+
+
+def _other_links(blocks: DataFrame, groups: DataFrame, sets: DataFrame, work: tables.Workspace) -> DataFrame:
+    """Links between classes of a block that aren't in one group yet.
+
+    Members of other groups than the block's largest are probes for all its
+    classes. Both sides are cut into parts of about ``PART`` classes; each part of
+    probes meets each part of classes in a task.
+    """
+    placed = work.store(blocks.join(groups, blocks["name"] == groups["node"], "left").select(
+        "probe", "name", F.coalesce("root", "name").alias("root")), "placed")
+    sizes = placed.groupBy("probe", "root").count().groupBy("probe").agg(
+        F.max_by("root", "count").alias("main"), F.sum("count").alias("all"),
+        (F.sum("count") - F.max("count")).alias("few")).where("few > 0")
+    mixed = work.store(placed.join(sizes, "probe").withColumns(
+        {"parts": F.ceil(F.col("all") / PART), "sides": F.ceil(F.col("few") / PART)}), "mixed")
+    part, side = (F.pmod(F.xxhash64("name"), F.col(c)).cast("int") for c in ("parts", "sides"))
+    probes = mixed.where("root != main").select(
+        "probe", "name", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))).alias("part"),
+        side.alias("side"), "root")
+    classes = mixed.select("probe", "name", part.alias("part"), F.explode(
+        F.sequence(F.lit(0), (F.col("sides") - 1).cast("int"))).alias("side"), "root")
+    return _compared(probes, classes, sets, work, "other-links")
+
+
+def _compared(probes: DataFrame, classes: DataFrame, sets: DataFrame, work: tables.Workspace,
+              label: str) -> DataFrame:
+    """Links ``a, b`` between the probes and the classes of each (probe, part, side)."""
+    both = probes.select("probe", "part", "side", "root", "name", F.lit(0).alias("role")).union(
+        classes.select("probe", "part", "side", "root", "name", F.lit(1).alias("role")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = None
+        place, walks = None, []
         for batch in batches:
             tokens = batch.column("tokens")
-            flat, offsets = tokens.values.to_numpy(), tokens.offsets.to_numpy()
-            probe, hits = batch.column("probe").to_numpy(), []
-            is_probe = batch.column("name").is_null().to_numpy(zero_copy_only=False)
-            for i in range(batch.num_rows):
-                one = flat[offsets[i]:offsets[i + 1]]
-                if is_probe[i]:
-                    walk = TreeWalk(one.copy())
-                elif walk.links(one):
-                    hits.append(i)
-            if walk is not None:
-                walk.path = walk.path.copy()
-            yield pa.record_batch([batch.column("name").take(pa.array(hits, pa.int64())),
-                                   pa.array(probe[hits])], ["a", "b"])
-
-    rows = probes.union(found).repartition("probe", "part").sortWithinPartitions(
-        "probe", "part", F.col("name").isNotNull(), "tokens")
+            flat, offsets = tokens.values.to_numpy().copy(), tokens.offsets.to_numpy()
+            keys = zip(*(batch.column(c).to_pylist() for c in ("probe", "part", "side")), strict=True)
+            names, roots, roles = (batch.column(c).to_pylist() for c in ("name", "root", "role"))
+            found = []
+            for i, key in enumerate(keys):
+                if key != place:
+                    place, walks, joined = key, [], {}
+                own = flat[offsets[i]:offsets[i + 1]]
+                if roles[i] == 0:
+                    walks.append((names[i], roots[i], TreeWalk(own)))
+                    continue
+                for name, root, walk in walks:
+                    # A link tells all there is to know about two groups.
+                    if _end(joined, root) != _end(joined, roots[i]) and walk.links(own):
+                        found.append((names[i], name))
+                        if label != "first-links":
+                            joined[_end(joined, root)] = _end(joined, roots[i])
+            yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    rows = both.join(sets, "name").repartition("probe", "part", "side").sortWithinPartitions(
+        "probe", "part", "side", "role", "tokens")
     return work.store(rows.mapInArrow(compared, "a long, b long"), label)
 
 
+def _end(joined: dict[int, int], root: int) -> int:
+    while root in joined:
+        root = joined[root]
+    return root
+
+
 def _named_sets(texts: DataFrame, order: ShingleOrder, wanted: HashFilter) -> DataFrame:
     """``key, n, name`` of every text, with the ``tokens`` of classes that may be wanted."""
     shared = texts.sparkSession.sparkContext.broadcast((order, wanted))
@@ -254,19 +273,12 @@ def near_duplicates(df: DataFrame, work: tables.Workspace, text: str = "text", d
     texts = df.select(F.col(doc_id).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     order = ShingleOrder(texts)
     prefixes = _shared_prefixes(texts, order, work)
-    names = prefixes.groupBy("token").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b")
-    wanted = prefixes.join(names.select("token"), "token", "left_semi").select("name").distinct()
-    found = work.store(_named_sets(texts, order, HashFilter(wanted, "name")), "sets")
+    blocks = _blocks(prefixes, work)
+    found = work.store(_named_sets(texts, order, HashFilter(blocks, "name")), "sets")
     sets = found.where("tokens is not null").select("name", "tokens").dropDuplicates(["name"])
-    links = _linked(_first_pairs(prefixes), sets, work, "first")
+    links = _first_links(blocks, sets, work)
     groups = components(links, work)
-    for turn in range(TURNS):
-        mixed = _mixed(prefixes, groups, work)
-        more = _linked(_chosen_pairs(mixed, turn), sets, work, "chosen")
-        links = links.union(more)
-        groups = components(links, work)
-    mixed = _mixed(prefixes, groups, work)
-    more = _linked(_all_pairs(mixed), sets, work, "other")
+    more = _other_links(blocks, groups, sets, work)
     if not more.isEmpty():
         groups = components(links.union(more), work)
     placed = found.select("key", "n", "name").join(groups, found["name"] == groups["node"], "left").withColumn(

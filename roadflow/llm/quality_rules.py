@@ -172,12 +172,12 @@ def with_strata(df: DataFrame, by: list[str], usable: Column, least: int) -> Dat
     keyed = df.withColumn("__finest", levels[0])
     counts = keyed.where(usable).groupBy("__finest", *[
         x.alias(f"__level{k}") for k, x in enumerate(levels)]).count()
-    large = None
-    for k in range(len(levels)):
+    large = counts
+    for k in range(len(levels) - 1):
         total = counts.groupBy(f"__level{k}").agg(F.sum("count").alias(f"__n{k}"))
-        large = (counts if large is None else large).join(total, f"__level{k}")
+        large = large.join(total, f"__level{k}")
     chosen = F.coalesce(*[F.when(F.col(f"__n{k}") >= least, F.col(f"__level{k}"))
-                          for k in range(len(levels))], F.col(f"__level{len(levels) - 1}"))
+                          for k in range(len(levels) - 1)], levels[-1])
     names = large.select("__finest", chosen.alias("stratum"))
     return keyed.drop("stratum").join(names, "__finest", "left").drop("__finest")
 
