@@ -35,8 +35,8 @@ SHINGLE = 5
 PERCENT = 75
 #: The order counts how common shingles are in so many hash slots (a power of two).
 SLOT_BITS = 22
-#: A class with many candidates is compared with them in so many tasks.
-SPREAD = 32
+#: Of the shingles beyond the first quarter, one in so many is looked at too.
+EXTRA = 8
 #: Classes that a task compares with as many others of a block.
 PART = 512
 
@@ -107,8 +107,8 @@ def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspa
                 starts, number, name = shared.value.sets(part.column("text"))
                 _, first = np.unique(name, return_index=True)  # equal sets once per slice
                 size = np.diff(starts)[first]
-                # Among so many of the first shingles, one is shared with any linked set.
-                width = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
+                # Linked sets share one of the first quarter, and one more for each further shingle.
+                width = np.where(size > 0, size - -(-PERCENT * size // 100) + 1 + size // EXTRA, 0)
                 ends = np.cumsum(width)
                 at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[:-1][first] - (ends - width), width)
                 yield pa.record_batch([number[at], np.repeat(name[first], width),
@@ -126,10 +126,16 @@ def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspa
 def _blocks(prefixes: DataFrame, work: tables.Workspace) -> DataFrame:
     """``probe, name, n``: each shared shingle's classes, under the least class that has it.
 
-    Two classes with a shingle in common meet in at least one block.
+    Two classes that may link meet in at least one block. A class that shares fewer
+    of its first shingles than any linked one must is in none.
     """
-    least = prefixes.groupBy("token").agg(F.min("name").alias("probe"), F.max("name").alias("last"))
-    return work.store(prefixes.join(least.where("probe < last"), "token").select(
+    least = prefixes.groupBy("token").agg(F.min("name").alias("least"), F.max("name").alias("last"))
+    shared = work.store(prefixes.join(least.where("least < last").select("token"), "token"), "shared")
+    needed = F.floor(F.floor(F.col("n") * PERCENT / 100) / EXTRA) + 1
+    able = shared.groupBy("name", "n").count().where(F.col("count") >= needed).select("name")
+    shared = work.store(shared.join(able, "name"), "able")
+    least = shared.groupBy("token").agg(F.min("name").alias("probe"), F.max("name").alias("last"))
+    return work.store(shared.join(least.where("probe < last"), "token").select(
         "probe", "name", "n").distinct(), "blocks")
 
 
@@ -172,7 +178,9 @@ def _first_links(blocks: DataFrame, sets: DataFrame, work: tables.Workspace) ->
     """Links between a block's least class and its others."""
     sizes = blocks.where("name = probe").select("probe", F.col("n").alias("m"))
     others = blocks.where("name != probe").join(sizes, "probe").where(_may_link(F.col("n"), F.col("m")))
-    parts = others.select("probe", "name", F.pmod(F.hash("name"), F.lit(SPREAD)).alias("part"), F.lit(0).alias("side"))
+    counts = others.groupBy("probe").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    parts = others.join(counts, "probe").select(
+        "probe", "name", F.pmod(F.xxhash64("name"), "parts").cast("int").alias("part"), F.lit(0).alias("side"))
     probes = parts.select("probe", F.col("probe").alias("name"), "part", F.lit(0).alias("side")).distinct()
     return _compared(probes.withColumn("root", F.lit(0).cast("long")),
                      parts.withColumn("root", F.lit(1).cast("long")), sets, work, "first-links")
@@ -275,7 +283,7 @@ def near_duplicates(df: DataFrame, work: tables.Workspace, text: str = "text", d
     prefixes = _shared_prefixes(texts, order, work)
     blocks = _blocks(prefixes, work)
     found = work.store(_named_sets(texts, order, HashFilter(blocks, "name")), "sets")
-    sets = found.where("tokens is not null").select("name", "tokens").dropDuplicates(["name"])
+    sets = work.store(found.where("tokens is not null").select("name", "tokens").dropDuplicates(["name"]), "classes")
     links = _first_links(blocks, sets, work)
     groups = components(links, work)
     more = _other_links(blocks, groups, sets, work)

@@ -23,7 +23,7 @@ from roadflow.llm.tokens import encoder_of, ids_crc32, tokenizer_json
 MAGIC = b"RFTOKEN1"
 END_ID = 1
 #: A file is closed once it holds so many ids; a document is never divided.
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
 
 WRITTEN = "part int, number int, file string, n_ids long"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Pieces that a worker remembers, about 30 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 _encoders: dict[int, TextEncoder] = {}
 
