@@ -19,6 +19,9 @@ class Folder:
         self.system, self.path = fs.FileSystem.from_uri(uri)
         self.path = self.path.rstrip("/")
 
+    def delete(self) -> None:
+        self.system.delete_dir(self.path)
+
     def write(self, prefix: str, suffix: str, data: bytes) -> str:
         """Write a whole file under a name of its own, so that retried tasks don't meet."""
         name = f"{prefix}-{uuid.uuid4().hex}{suffix}"

@@ -282,6 +282,7 @@ def near_duplicates(df: DataFrame, work: tables.Workspace, text: str = "text", d
     order = ShingleOrder(texts)
     prefixes = _shared_prefixes(texts, order, work)
     blocks = _blocks(prefixes, work)
+    work.remove("prefixes", "shared", "able")
     found = work.store(_named_sets(texts, order, HashFilter(blocks, "name")), "sets")
     sets = work.store(found.where("tokens is not null").select("name", "tokens").dropDuplicates(["name"]), "classes")
     links = _first_links(blocks, sets, work)

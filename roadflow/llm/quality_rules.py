@@ -77,8 +77,9 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     places = F.col("__places")
     covered = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(
         F.get(places, i + 1) - p, F.lit(3))))
-    return df.withColumn("n_repeat_words", F.aggregate(
-        covered, F.lit(0), lambda total, x: total + x).cast("long")).drop("__places")
+    total = F.aggregate(covered, F.lit(0), lambda total, x: total + x)
+    # Tied to the partition, so that filters on statistics stay above them and don't compute them anew.
+    return df.withColumn("n_repeat_words", (total + 0 * F.spark_partition_id()).cast("long")).drop("__places")
 
 
 def base_rules() -> Column:
@@ -128,9 +129,9 @@ class CovarianceEstimate:
         return self.work.store(model.join(middle, "stratum").withColumn(
             "scale", F.greatest(F.col("median") / typical, F.lit(1.0))).drop("median"), "fitted")
 
-    def distances(self, rows: DataFrame, model: DataFrame) -> DataFrame:
+    def distances(self, rows: DataFrame, model: DataFrame, on: str = "stratum", how: str = "inner") -> DataFrame:
         """Add the squared Mahalanobis ``distance`` of ``x``; the model is one row per stratum."""
-        joined = rows.join(model, "stratum")
+        joined = rows.join(model, on, how)
         terms = []
         for i in range(self.size):
             first = i * (i + 1) // 2
@@ -163,23 +164,19 @@ class CovarianceEstimate:
             *[f"w{i}_{j}" for i in range(n) for j in range(i + 1)]).alias("w"))
 
 
-def with_strata(df: DataFrame, by: list[str], usable: Column, least: int) -> DataFrame:
-    """Add ``stratum``: the first of all ``by`` columns, fewer of them, or none with enough rows.
+def strata_of(rows: DataFrame, by: list[str], least: int) -> DataFrame:
+    """``key, stratum`` of every group: all ``by`` columns, fewer of them, or none, with enough rows.
 
-    Nulls are a value of their own. Only ``usable`` rows count.
+    Nulls are a value of their own.
     """
     levels = [F.to_json(F.struct(F.lit(k).alias("level"), *by[:k])) for k in range(len(by), -1, -1)]
-    keyed = df.withColumn("__finest", levels[0])
-    counts = keyed.where(usable).groupBy("__finest", *[
-        x.alias(f"__level{k}") for k, x in enumerate(levels)]).count()
+    counts = rows.groupBy(F.to_json(F.struct(*by)).alias("key"), *[
+        x.alias(f"level{k}") for k, x in enumerate(levels)]).count()
     large = counts
     for k in range(len(levels) - 1):
-        total = counts.groupBy(f"__level{k}").agg(F.sum("count").alias(f"__n{k}"))
-        large = large.join(total, f"__level{k}")
-    chosen = F.coalesce(*[F.when(F.col(f"__n{k}") >= least, F.col(f"__level{k}"))
-                          for k in range(len(levels) - 1)], levels[-1])
-    names = large.select("__finest", chosen.alias("stratum"))
-    return keyed.drop("stratum").join(names, "__finest", "left").drop("__finest")
+        large = large.join(counts.groupBy(f"level{k}").agg(F.sum("count").alias(f"n{k}")), f"level{k}")
+    chosen = [F.when(F.col(f"n{k}") >= least, F.col(f"level{k}")) for k in range(len(levels) - 1)]
+    return large.select("key", F.coalesce(*chosen, levels[-1]).alias("stratum"))
 
 
 def judge_texts(df: DataFrame, work: tables.Workspace, by: tuple[str, ...] = ("lang", "source"),
@@ -194,24 +191,25 @@ def judge_texts(df: DataFrame, work: tables.Workspace, by: tuple[str, ...] = ("l
     """
     chosen = features()
     model = CovarianceEstimate(work, [f.floor for f in chosen])
-    vectors = df.drop("base_failed", "distance", "kept").withColumns(
+    df = df.drop("base_failed", "distance", "kept").withColumns(
         {"base_failed": base_rules(), "x": F.array(*[f.value for f in chosen])})
-    stored = work.store(vectors, "statistics")
-    rows = work.store(with_strata(stored, list(by), ~F.col("base_failed"), least), "strata")
-    fitted = model.fit(rows.where(~F.col("base_failed")).select("stratum", "x"))
-    failed = rows.where("base_failed").withColumns(
-        {"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
-    judged = model.distances(rows.where(~F.col("base_failed")), fitted).withColumn(
-        "distance", F.col("distance") / F.col("scale")).drop("scale")
+    usable = work.store(df.select(*by, "x", "base_failed"), "vectors").where("not base_failed").drop("base_failed")
+    strata = work.store(strata_of(usable, list(by), least), "strata")
+    key = F.to_json(F.struct(*by))
+    fitted = model.fit(work.store(usable.withColumn("key", key).join(strata, "key").select("stratum", "x"), "rows"))
+    estimates = work.store(strata.join(fitted, "stratum"), "estimates")
+    # A group without any usable text has no estimate and needs none.
+    judged = model.distances(df.withColumn("key", key), estimates, "key", "left")
+    distance = F.when(~F.col("base_failed"), F.col("distance") / F.col("scale"))
     limit = chi_square_quantile(len(chosen), z)
-    both = judged.withColumn("kept", F.col("distance") <= limit).unionByName(failed)
-    return both.drop("x", "stratum")
+    return judged.withColumn("distance", distance).withColumn(
+        "kept", F.coalesce(F.col("distance") <= limit, F.lit(False))).drop("x", "key", "stratum", "scale")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict of the quality rules on every document, with the statistics behind it."""
     documents = tables.read(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
-    judged = judge_texts(with_statistics(documents).drop("text"),
-                         tables.Workspace(spark, "quality-rules"))
+    work = tables.Workspace(spark, "quality-rules")
+    judged = judge_texts(work.store(with_statistics(documents).drop("text"), "statistics"), work)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "distance")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.llm.files import Folder
 from roadflow.session import ensure_importable
 from roadflow.sources.workspace import new_run_dir
 
@@ -26,10 +27,18 @@ class Workspace:
         self.spark = spark
         self.path = new_run_dir(spark, label)
         self._count = 0
+        self._paths: dict[str, list[str]] = {}
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a table of this run and return the table read back."""
         self._count += 1
         path = f"{self.path}/{self._count:03d}-{name}"
         df.write.parquet(path)
+        self._paths.setdefault(name, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that this run stored under ``names`` and that nothing reads any more."""
+        for name in names:
+            for path in self._paths.pop(name, []):
+                Folder(path).delete()
