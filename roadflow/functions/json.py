@@ -73,8 +73,22 @@ def _as_id(v: Column) -> Column:
 
 def parse_value(value: Column) -> Column:
     """The value parsed into VARIANT fields (the first half of ``decode_reading``)."""
-    return F.from_json(value.cast("string"), _VARIANT_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    text = value.cast("string")
+    parsed = F.from_json(text, _VARIANT_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    return F.when(_is_one_value(text), parsed)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether valid UTF-8 text is one JSON value and nothing else.
+
+    Spark's reader stops after the first value. What may follow it can't fit
+    both as the only element of an array and as the only member of an object.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)
+    return F.is_valid_utf8(text) & (F.size(element) == 1) & member["v"].isNotNull()
 
 
 def reading_of(parsed: Column, text: Column) -> Column:
@@ -88,7 +102,12 @@ def reading_of(parsed: Column, text: Column) -> Column:
         _as_id(parsed["link_id"]).alias("link_id"),
         _as_double(parsed["avg_speed"], text, "avg_speed").alias("avg_speed"),
         _as_int(parsed["travel_time"]).alias("travel_time"),
-        _as_double(parsed["timestamp"], text, "timestamp").alias("timestamp"))
+        _finite(_as_double(parsed["timestamp"], text, "timestamp")).alias("timestamp"))
+
+
+def _finite(x: Column) -> Column:
+    """Null for the bare tokens NaN and Infinity, which are no JSON numbers."""
+    return F.when(F.abs(x) < float("inf"), x)
 
 
 def decode_reading(value: Column) -> Column:

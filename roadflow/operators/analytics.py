@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import sequence
 from roadflow.operators.joins import join_per_key
 from roadflow.schemas import READING_COLUMNS
+from roadflow.sources.store import event_date
 
 
 def finite_speed() -> Column:
@@ -26,7 +27,7 @@ def timed(readings: DataFrame) -> DataFrame:
 
 
 def utc_day(ts: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ts / 86400).cast("int"))
+    return event_date(ts)
 
 
 def link_hour_of_day_profile(readings: DataFrame, offset_hours: int = 9) -> DataFrame:

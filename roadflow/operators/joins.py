@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Summaries with at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def join_per_key(rows: DataFrame, summary: DataFrame, key: str | list[str],
-                 how: str = "inner", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 how: str = "inner") -> DataFrame:
     """Join a per-key ``summary`` (one row per key) to detail ``rows``.
 
-    The summary is persisted and counted first. Below the bound it is
-    broadcast, so the detail rows are never shuffled and a key holding a large
-    share of them causes no skew. Above it the join is a shuffle join, and
-    adaptive execution splits skewed partitions of the detail side.
+    Adaptive execution broadcasts the summary if its size in bytes allows it,
+    and otherwise splits the skewed partitions of the detail side.
     """
-    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
-    if summary.count() <= broadcast_max_rows:
-        summary = F.broadcast(summary)
     return rows.join(summary, key, how)

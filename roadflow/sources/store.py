@@ -19,8 +19,9 @@ READINGS_STORED = T.StructType(schemas.READINGS.fields + [
 
 
 def event_date(ts: F.Column) -> F.Column:
-    """UTC calendar day of an epoch-seconds double (null for null)."""
-    return F.date_from_unix_date(F.floor(ts / 86400).cast("int"))
+    """UTC calendar day of an epoch-seconds double; null for null and outside years 1 to 9999."""
+    day = ts / 86400
+    return F.when(day.between(-719162, 2932896), F.date_from_unix_date(F.floor(day).cast("int")))
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -60,10 +61,6 @@ def with_event_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn(EVENT_DATE, event_date(F.col("timestamp")))
 
 
-# Batches with at most this many keys are broadcast to find their stored copies.
-BROADCAST_KEYS_MAX_ROWS = 5_000_000
-
-
 def write_by_date(rows: DataFrame, path: str, date_col: str, keys: list[str]) -> None:
     """Append ``rows`` partitioned by ``date_col``, a few files per date.
 
@@ -91,10 +88,9 @@ def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     ``batch`` holds one row per key. ``span`` is the batch's (first date, last
     date, row count) when the caller already knows it (``date_span``). Stored
     keys are read only from the dates the batch covers (partition pruning).
-    When the batch is small enough, its keys are broadcast to pick the stored
-    copies out of the scan, so the stored table is never shuffled; the anti
-    join then drops keys already present, and a replayed batch appends
-    nothing. Keys compare null-safely.
+    The anti join drops keys already present, so a replayed batch appends
+    nothing. Rows without a date are kept under a null one. Keys compare
+    null-safely.
     """
     lo, hi, n = span if span is not None else date_span(batch, date_col)
     if not exists(spark, path):
@@ -104,11 +100,11 @@ def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
         else:
             ensure_table(spark, path, schema)
         return
-    if not n or lo is None:
+    if not n:
         return
     both = keys + [date_col]
     stored = (spark.read.schema(schema).parquet(path)
-              .filter(F.col(date_col).between(lo, hi))
+              .filter(F.col(date_col).isNull() | F.col(date_col).between(F.lit(lo), F.lit(hi)))
               .select(*[F.col(k).alias(f"_stored_{k}") for k in both]))
 
     def same(left: str, right: str) -> F.Column:
@@ -118,9 +114,6 @@ def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
             cond = c if cond is None else cond & c
         return cond
 
-    if n <= BROADCAST_KEYS_MAX_ROWS:
-        wanted = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in both])
-        stored = stored.join(F.broadcast(wanted), same("_stored_", "_batch_"), "left_semi")
     fresh = batch.join(stored, same("", "_stored_"), "left_anti")
     write_by_date(fresh.select(*schema.fieldNames()), path, date_col, keys)
 
