@@ -42,7 +42,10 @@ class Words:
 
 def slices(batch: pa.RecordBatch, column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``max_bytes`` bytes."""
+    """Cut a batch into runs of rows whose texts hold about ``max_bytes`` bytes.
+
+    Memory that a run no longer needs goes back before the next one starts.
+    """
     if not batch.num_rows:
         return
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -50,6 +53,7 @@ def slices(batch: pa.RecordBatch, column: str,
     cuts = np.flatnonzero(np.diff(run)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         yield batch.slice(int(a), int(b - a))
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
