@@ -7,6 +7,7 @@ ids of pieces it has met, up to a fixed number.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 
@@ -17,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Pieces that a worker remembers, about 30 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 1_000_000
+#: Pieces that are encoded as one text where the tokenizer allows it.
+JOINED = 100
+#: A space and a word without white space: nothing beside such a piece changes its ids.
+_SPACE_AND_WORD = r"^ [^\pZ\pC]+$"
 
 _encoders: dict[int, TextEncoder] = {}
 
@@ -42,6 +47,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.token_bytes = _token_bytes(json.loads(definition))
         self._forget()
 
     def _forget(self) -> None:
@@ -61,21 +67,56 @@ class TextEncoder:
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
         pieces = pieces.cast(pa.large_string())
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self._forget()
         found = pc.index_in(pieces, value_set=self.known)
-        new = pieces.filter(found.is_null())
-        if len(new):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, flat])
-            self.known = pa.concat_arrays([self.known, new])
+        if len(self.known) + found.null_count > REMEMBERED:
+            self._forget()
+            found = pa.nulls(len(pieces), pa.int32())
         place = pc.fill_null(found, -1).to_numpy().astype(np.int64)
-        place[place < 0] = np.arange(len(self.known) - len(new), len(self.known))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            words = np.zeros(len(new), bool)
+            if self.token_bytes is not None:
+                words = pc.match_substring_regex(pieces.take(new), _SPACE_AND_WORD).to_numpy(zero_copy_only=False)
+            for group, encode in ((new[words], self._encode_joined), (new[~words], self._encode_each)):
+                if not len(group):
+                    continue
+                texts = pieces.take(group)
+                sizes, ids = encode(texts)
+                place[group] = np.arange(len(self.known), len(self.known) + len(group))
+                self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+                self.ids = np.concatenate([self.ids, ids])
+                self.known = pa.concat_arrays([self.known, texts])
         return place
 
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and all ids."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return sizes, np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces of a space and a word; the bytes of tokens tell where each piece ends."""
+        texts = pieces.to_pylist()
+        joined = ["".join(texts[i:i + JOINED]) for i in range(0, len(texts), JOINED)]
+        coded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in coded)])
+        token_ends = np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(token_ends, np.cumsum(pc.binary_length(pieces).to_numpy()))
+        return np.diff(last, prepend=-1), ids
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """Bytes of text that each token stands for, or None if tokens don't keep all bytes of a text."""
+    splitter = definition.get("pre_tokenizer") or {}
+    if (definition.get("normalizer") or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space")
+            or not splitter.get("use_regex", True)):
+        return None
+    sizes = {i: len(token) for token, i in definition["model"]["vocab"].items()}
+    sizes |= {t["id"]: len(t["content"].encode()) for t in definition.get("added_tokens", [])}
+    found = np.zeros(max(sizes) + 1, np.int64)
+    found[list(sizes)] = list(sizes.values())
+    return found
+
 
 def cut_at_spaces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """(text, piece) of all texts, cut before each single space between other characters.
