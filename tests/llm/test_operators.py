@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.llm import (decontamination, id_coder, language_id, ngram_join, packing, quality_rules,
-                          substring_dedup, tables, token_files, toxicity, url_filters, warc)
+                          substring_dedup, tables, token_files, tokens, toxicity, url_filters, warc)
 from roadflow.llm.tokens import TextEncoder, tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -127,6 +127,20 @@ def test_token_ids_equal_those_of_whole_texts(texts):
             assert ids[starts[i]:starts[i + 1]].tolist() == whole
 
 
+def test_token_ids_stay_right_when_remembered_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 60)
+    rng = random.Random(3)
+    parts = [" ", "  ", "\n", " a", " don't", "'s", "\u3000", "\u00e9", " 12", "<|endoftext|>", "\x1c", " word"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = TextEncoder(tokenizer_json(name))
+        for _ in range(20):
+            odd = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(30)]
+            starts, ids = encoder.encode(pa.array(odd))
+            for i, text in enumerate(odd):
+                whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+                assert ids[starts[i]:starts[i + 1]].tolist() == whole
+
+
 def test_packing_places_every_id_once(spark, documents, texts):
     definition = tokenizer_json("byte_bpe_50k.json")
     rows = packing.pack(documents, tables.Workspace(spark, "test"), definition, length=256).collect()
