@@ -25,6 +25,9 @@ NOT_SPACE = r"[^ \t-\r]"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Least spreads that fit into the range of a repetition statistic. The default limit
+#: lies at 7.25 spreads, so the far end of the range is beyond it.
+SPREADS = 8
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,9 @@ def features() -> list[Feature]:
     return [
         Feature("word_length", F.log((F.col("word_chars") + 1) / words), 0.10),
         Feature("symbols", F.log1p(100 * F.col("n_symbols") / words), 0.35),
-        Feature("same_lines", F.log1p(100 * F.col("n_dup_lines") / words), 1.0),
-        Feature("repeats", F.log1p(100 * F.col("n_repeat_words") / words), 1.0),
+        Feature("same_lines", F.log1p(100 * F.col("n_dup_lines") / words), math.log1p(100) / SPREADS),
+        Feature("repeats", F.log1p(100 * F.col("n_repeat_words") / words),
+                math.log1p(MAX_REPEAT_PERCENT) / SPREADS),
     ]
 
 

@@ -69,6 +69,18 @@ def test_quality_rules_reject_the_odd_one(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == {98, 99}
 
 
+def test_quality_rules_reject_repetition_among_clean_texts(spark):
+    """Made-up texts: clean ones, short ones with a refrain, and one that is nearly half repetition."""
+    rng = random.Random(2)
+    fresh = [" ".join(rng.choices([f"word{k}" for k in range(5000)], k=80)) for _ in range(60)]
+    short = [" ".join(text.split()[:47]) + "\nsing it again\n" * 2 for text in fresh[:5]]
+    repetitive = " ".join(fresh[0].split()[:42]) + "\nread more here" * 13
+    rows = [(i, text, "en", "s", "") for i, text in enumerate([*fresh, *short, repetitive])]
+    judged = quality_rules.judge_texts(quality_rules.with_statistics(spark.createDataFrame(rows, SCHEMA)),
+                                       tables.Workspace(spark, "test"))
+    assert [(r.doc_id, r.base_failed) for r in judged.where("not kept").collect()] == [(65, False)]
+
+
 def test_near_duplicates_match_all_pairs(spark, documents, texts):
     sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if (w := split(t)) else set() for t in texts]
     root = list(range(len(texts)))
