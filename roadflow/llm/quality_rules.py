@@ -3,8 +3,10 @@
 Fixed rules reject texts that are too short or repeat themselves. Of the rest,
 each language and source has its own idea of an ordinary text: the centre and
 covariance of its transformed statistics, estimated by minimum covariance
-determinant, so that odd texts don't shape what counts as ordinary. A text far
-from the centre by Mahalanobis distance is rejected.
+determinant, so that odd texts don't shape what counts as ordinary. The fewer texts
+a group has, the more its estimate leans on that of its language, and a language's
+on that of the whole corpus. A text far from the centre by Mahalanobis distance is
+rejected.
 
 All of it is DataFrame expressions and aggregations. The estimates take a few
 passes over a table of statistics, never over the texts.
@@ -113,7 +115,7 @@ class CovarianceEstimate:
         self.size = len(floors)
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """One row per stratum: ``centre``, the whitening matrix ``w`` by rows, ``scale``."""
+        """One row per stratum: its number of rows ``n``, ``centre``, ``covariance`` by rows up to the diagonal."""
         middle = rows.groupBy("stratum").agg(F.array(*[
             F.percentile_approx(F.col("x")[i], F.lit([0.25, 0.5, 0.75])) for i in range(self.size)
         ]).alias("q"))
@@ -126,12 +128,14 @@ class CovarianceEstimate:
             limits = self.work.store(near.groupBy("stratum").agg(
                 F.percentile_approx("distance", F.lit(self.core)).alias("limit")), "limits")
             core = near.join(limits, "stratum").where("distance <= limit")
-            model = self.work.store(self._moments(core), "model")
+            model = self.work.store(self.with_whitening(self._moments(core)), "model")
         middle = self.distances(rows, model).groupBy("stratum").agg(
-            F.percentile_approx("distance", F.lit(0.5)).alias("median"))
-        typical = chi_square_quantile(self.size, 0)
-        return self.work.store(model.join(middle, "stratum").withColumn(
-            "scale", F.greatest(F.col("median") / typical, F.lit(1.0))).drop("median"), "fitted")
+            F.count("*").alias("n"), F.percentile_approx("distance", F.lit(0.5)).alias("median"))
+        # The core spreads less than all rows do.
+        scale = F.greatest(F.col("median") / chi_square_quantile(self.size, 0), F.lit(1.0))
+        return self.work.store(model.join(middle, "stratum").withColumn("scale", scale).select(
+            "stratum", "n", "centre", F.transform("covariance", lambda c: c * F.col("scale")).alias("covariance")),
+            "fitted")
 
     def distances(self, rows: DataFrame, model: DataFrame, on: str = "stratum", how: str = "inner") -> DataFrame:
         """Add the squared Mahalanobis ``distance`` of ``x``; the model is one row per stratum."""
@@ -142,72 +146,86 @@ class CovarianceEstimate:
             whitened = sum((F.col("w")[first + j] * (F.col("x")[j] - F.col("centre")[j])
                             for j in range(i + 1)), F.lit(0.0))
             terms.append(whitened * whitened)
-        return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "w")
+        return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "covariance", "w")
 
     def _moments(self, core: DataFrame) -> DataFrame:
         x, n = [F.col("x")[i] for i in range(self.size)], self.size
         sums = core.groupBy("stratum").agg(
             *[F.avg(x[i]).alias(f"m{i}") for i in range(n)],
             *[F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(n) for j in range(i + 1)])
-        for i in range(n):
-            sums = sums.withColumn(f"c{i}_{i}", F.col(f"c{i}_{i}") + self.floors[i] ** 2)
-        # Cholesky factor l of the covariance, then its inverse w, entry by entry.
+        return sums.select("stratum", F.array(*[f"m{i}" for i in range(n)]).alias("centre"), F.array(*[
+            F.col(f"c{i}_{j}") + (self.floors[i] ** 2 if i == j else 0.0)
+            for i in range(n) for j in range(i + 1)]).alias("covariance"))
+
+    def with_whitening(self, model: DataFrame) -> DataFrame:
+        """Add ``w``, by rows up to the diagonal: the inverse of the Cholesky factor of ``covariance``."""
+        n, columns = self.size, model.columns
+        # The factor l, then its inverse w, entry by entry.
         for j in range(n):
             for i in range(j, n):
-                rest = F.col(f"c{i}_{j}") - sum((F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}")
-                                                 for k in range(j)), F.lit(0.0))
+                rest = F.col("covariance")[i * (i + 1) // 2 + j] - sum(
+                    (F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)), F.lit(0.0))
                 value = F.sqrt(rest) if i == j else rest / F.col(f"l{j}_{j}")
-                sums = sums.withColumn(f"l{i}_{j}", value)
+                model = model.withColumn(f"l{i}_{j}", value)
         for j in range(n):
             for i in range(j, n):
                 value = 1 / F.col(f"l{i}_{i}") if i == j else -sum(
                     (F.col(f"l{i}_{k}") * F.col(f"w{k}_{j}") for k in range(j, i)),
                     F.lit(0.0)) / F.col(f"l{i}_{i}")
-                sums = sums.withColumn(f"w{i}_{j}", value)
-        return sums.select("stratum", F.array(*[f"m{i}" for i in range(n)]).alias("centre"), F.array(
-            *[f"w{i}_{j}" for i in range(n) for j in range(i + 1)]).alias("w"))
+                model = model.withColumn(f"w{i}_{j}", value)
+        return model.select(*columns, F.array(*[f"w{i}_{j}" for i in range(n) for j in range(i + 1)]).alias("w"))
 
 
-def strata_of(rows: DataFrame, by: list[str], least: int) -> DataFrame:
-    """``key, stratum`` of every group: all ``by`` columns, fewer of them, or none, with enough rows.
+def levels_of(by: list[str]) -> list[Column]:
+    """Names of the groups that a row is in: the whole corpus, then by one more column of ``by`` each.
 
     Nulls are a value of their own.
     """
-    levels = [F.to_json(F.struct(F.lit(k).alias("level"), *by[:k])) for k in range(len(by), -1, -1)]
-    counts = rows.groupBy(F.to_json(F.struct(*by)).alias("key"), *[
-        x.alias(f"level{k}") for k, x in enumerate(levels)]).count()
-    large = counts
-    for k in range(len(levels) - 1):
-        large = large.join(counts.groupBy(f"level{k}").agg(F.sum("count").alias(f"n{k}")), f"level{k}")
-    chosen = [F.when(F.col(f"n{k}") >= least, F.col(f"level{k}")) for k in range(len(levels) - 1)]
-    return large.select("key", F.coalesce(*chosen, levels[-1]).alias("stratum"))
+    return [F.to_json(F.struct(F.lit(k).alias("level"), *by[:k])) for k in range(len(by) + 1)]
+
+
+def blended(groups: DataFrame, fitted: DataFrame, prior: int) -> DataFrame:
+    """``key, centre, covariance`` of the groups of the last level, each blended with the levels above.
+
+    ``groups`` has a column ``level0``, ``level1``, ... per level. A group of ``n`` rows
+    has the weight ``n / (n + prior)`` against the blend of the levels above it.
+    """
+    last = len(groups.columns) - 1
+    found = groups.join(fitted.withColumnRenamed("stratum", "level0").drop("n"), "level0")
+    for k in range(1, last + 1):
+        own = fitted.select(F.col("stratum").alias(f"level{k}"), (F.col("n") / (F.col("n") + prior)).alias("weight"),
+                            F.col("centre").alias("own_centre"), F.col("covariance").alias("own_covariance"))
+        found = found.join(own, f"level{k}").withColumns({
+            name: F.zip_with(f"own_{name}", name, lambda x, above: above + F.col("weight") * (x - above))
+            for name in ("centre", "covariance")}).drop("weight", "own_centre", "own_covariance")
+    return found.select(F.col(f"level{last}").alias("key"), "centre", "covariance")
 
 
 def judge_texts(df: DataFrame, work: tables.Workspace, by: tuple[str, ...] = ("lang", "source"),
-                least: int = 500, z: float = 6.0) -> DataFrame:
+                prior: int = 100, z: float = 6.0) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows that have the statistics.
 
     ``kept`` is false where the fixed rules reject a text and where its scaled
-    squared distance exceeds the chi-square quantile of ``z``. Groups with fewer
-    than ``least`` texts that pass the fixed rules use the estimate of their
-    language, or that of the whole corpus. Repeated rows are judged alike. If
-    no text passes the fixed rules, none is kept.
+    squared distance exceeds the chi-square quantile of ``z``. In the estimate of a
+    group, that of its language counts as much as ``prior`` texts, and so does that
+    of the whole corpus in a language's. Repeated rows are judged alike. If no text
+    passes the fixed rules, none is kept.
     """
     chosen = features()
     model = CovarianceEstimate(work, [f.floor for f in chosen])
     df = df.drop("base_failed", "distance", "kept").withColumns(
         {"base_failed": base_rules(), "x": F.array(*[f.value for f in chosen])})
     usable = work.store(df.select(*by, "x", "base_failed"), "vectors").where("not base_failed").drop("base_failed")
-    strata = work.store(strata_of(usable, list(by), least), "strata")
-    key = F.to_json(F.struct(*by))
-    fitted = model.fit(work.store(usable.withColumn("key", key).join(strata, "key").select("stratum", "x"), "rows"))
-    estimates = work.store(strata.join(fitted, "stratum"), "estimates")
+    levels = levels_of(list(by))
+    fitted = model.fit(work.store(usable.select(F.explode(F.array(*levels)).alias("stratum"), "x"), "rows"))
+    groups = work.store(usable.select(*[c.alias(f"level{k}") for k, c in enumerate(levels)]).distinct(), "groups")
+    estimates = work.store(model.with_whitening(blended(groups, fitted, prior)), "estimates")
     # A group without any usable text has no estimate and needs none.
-    judged = model.distances(df.withColumn("key", key), estimates, "key", "left")
-    distance = F.when(~F.col("base_failed"), F.col("distance") / F.col("scale"))
+    judged = model.distances(df.withColumn("key", levels[-1]), estimates, "key", "left")
+    distance = F.when(~F.col("base_failed"), F.col("distance"))
     limit = chi_square_quantile(len(chosen), z)
     return judged.withColumn("distance", distance).withColumn(
-        "kept", F.coalesce(F.col("distance") <= limit, F.lit(False))).drop("x", "key", "stratum", "scale")
+        "kept", F.coalesce(F.col("distance") <= limit, F.lit(False))).drop("x", "key")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,20 @@ def test_quality_rules_reject_repetition_among_clean_texts(spark):
     assert [(r.doc_id, r.base_failed) for r in judged.where("not kept").collect()] == [(65, False)]
 
 
+def test_small_sources_are_judged_by_their_own_texts_too(spark):
+    """Made-up statistics: in a source of any size, table bars are ordinary if most of its texts have them."""
+    rng = random.Random(4)
+    sizes = {"plain": 900, "tables": 120, "few": 60}
+    rows = [(source, 200, rng.randint(900, 1100), 0 if source == "plain" else rng.randint(25, 35), 0, 0)
+            for source, size in sizes.items() for _ in range(size)]
+    rows += [(source, 200, 1000, 600, 0, 0) for source in sizes for _ in range(3)]
+    stats = spark.createDataFrame(rows, "source string, n_words long, word_chars long, n_symbols long, "
+                                        "n_dup_lines long, n_repeat_words long").withColumn("lang", F.lit("en"))
+    judged = quality_rules.judge_texts(stats, tables.Workspace(spark, "test"))
+    assert {(r.source, r.n_symbols, r["count"]) for r in judged.where("not kept").groupBy(
+        "source", "n_symbols").count().collect()} == {(source, 600, 3) for source in sizes}
+
+
 def test_near_duplicates_match_all_pairs(spark, documents, texts):
     sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if (w := split(t)) else set() for t in texts]
     root = list(range(len(texts)))
