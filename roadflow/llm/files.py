@@ -7,7 +7,8 @@ import uuid
 
 from pyarrow import fs
 
-MANIFEST = "_files.json"
+#: Each commit adds a list ``_files-<id>.json``; ``_files.json`` is a plain list of names.
+LIST = "_files"
 
 
 class Folder:
@@ -37,15 +38,33 @@ class Folder:
     def open(self, name: str):
         return self.system.open_input_file(f"{self.path}/{name}")
 
-    def commit(self, names: list[str]) -> None:
-        """List the files of tasks that succeeded; others are never read."""
-        with self.create(MANIFEST) as out:
-            out.write(json.dumps(sorted(names)).encode())
+    def commit(self, names: list[str], replace: bool = False) -> None:
+        """List the files of tasks that succeeded; others are never read.
+
+        With ``replace`` the lists that are there by now no longer count.
+        """
+        old = self._lists() if replace else []
+        self.write(LIST, ".json", json.dumps({"files": sorted(names), "replaced": old}).encode())
 
     def committed(self, suffixes: tuple[str, ...]) -> list[str]:
-        """The listed files, or every one with such a suffix in a folder without a list."""
-        if self.system.get_file_info(f"{self.path}/{MANIFEST}").type == fs.FileType.File:
-            with self.open(MANIFEST) as file:
-                return json.loads(file.read())
-        found = self.system.get_file_info(fs.FileSelector(self.path))
-        return sorted(f.base_name for f in found if f.base_name.endswith(suffixes))
+        """The files of all lists that count, or those of ``unlisted``."""
+        lists = {}
+        for name in self._lists():
+            with self.open(name) as file:
+                found = json.loads(file.read())
+            lists[name] = found if isinstance(found, dict) else {"files": found, "replaced": []}
+        if not lists:
+            return self.unlisted(suffixes)
+        replaced = {name for found in lists.values() for name in found["replaced"]}
+        return sorted({file for name, found in lists.items() if name not in replaced for file in found["files"]})
+
+    def unlisted(self, suffixes: tuple[str, ...]) -> list[str]:
+        """Every file with such a suffix in a folder without a list; none in one with a list."""
+        return [] if self._lists() else [name for name in self._names() if name.endswith(suffixes)]
+
+    def _lists(self) -> list[str]:
+        return [name for name in self._names() if name.startswith(LIST) and name.endswith(".json")]
+
+    def _names(self) -> list[str]:
+        found = self.system.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
+        return sorted(f.base_name for f in found)

@@ -40,6 +40,7 @@ REVISIT_BYTES = 1000
 #: Size of an archive, and of what a task holds at once.
 BATCH_BYTES = 16 << 20
 HEAD_BYTES = 2048
+SUFFIX = ".warc.gz"
 
 
 def to_member(row: dict, date: str) -> bytes:
@@ -110,8 +111,10 @@ class _Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str, date: str):
-        self.folder, self.date = folder, date
+    def __init__(self, folder: str, date: str, overwrite: bool):
+        self.folder, self.date, self.overwrite = folder, date, overwrite
+        # Archives from elsewhere have no list; once there is one, they must be in it.
+        self.found = [] if overwrite else Folder(folder).unlisted((SUFFIX,))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         out, names, held, size = Folder(self.folder), [], [], 0
@@ -121,14 +124,15 @@ class WarcWriter(DataSourceArrowWriter):
                 held.append(to_member(batch.slice(i, 1).to_pylist()[0], self.date))
                 size += len(held[-1])
                 if size >= BATCH_BYTES:
-                    names.append(out.write(prefix, ".warc.gz", b"".join(held)))
+                    names.append(out.write(prefix, SUFFIX, b"".join(held)))
                     held, size = [], 0
         if held:
-            names.append(out.write(prefix, ".warc.gz", b"".join(held)))
+            names.append(out.write(prefix, SUFFIX, b"".join(held)))
         return _Written(names)
 
     def commit(self, messages: list) -> None:
-        Folder(self.folder).commit([n for m in messages if m for n in m.names])
+        written = [n for m in messages if m for n in m.names]
+        Folder(self.folder).commit(self.found + written, self.overwrite)
 
 
 class WarcReader(DataSourceReader):
@@ -147,7 +151,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(name) for name in Folder(self.folder).committed((".warc.gz",))]
+        return [InputPartition(name) for name in Folder(self.folder).committed((SUFFIX,))]
 
     def _wanted(self, headers: dict[str, str]) -> bool:
         for name, kind, value in self.tests:
@@ -188,7 +192,7 @@ class WarcSource(DataSource):
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         now = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        return WarcWriter(self.options["path"], self.options.get("date", now))
+        return WarcWriter(self.options["path"], self.options.get("date", now), overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -220,6 +220,24 @@ def test_archives_round_trip_with_revisits(spark):
     assert headers.where("payload is null and payload_bytes > 1000").count() == 3
 
 
+def test_archives_keep_what_was_written_before(spark, tmp_path):
+    warc.register(spark)
+
+    def write(page: int, mode: str, folder: str) -> set[str]:
+        rows = spark.createDataFrame([(page, "http://a/", "x")], "page_id long, url string, html string")
+        records = warc.with_revisits(rows, tables.Workspace(spark, "test"))
+        records.write.format("warc").mode(mode).save(f"{tmp_path}/{folder}")
+        return {r.record_id for r in spark.read.format("warc").load(f"{tmp_path}/{folder}").collect()}
+
+    assert [len(write(page, "append", "own")) for page in (1, 2, 3)] == [1, 2, 3]
+    assert write(4, "overwrite", "own") == {"<urn:page:4>"}
+    assert write(5, "append", "own") == {"<urn:page:4>", "<urn:page:5>"}
+    (tmp_path / "other").mkdir()
+    for archive in (tmp_path / "own").glob("*.warc.gz"):
+        (tmp_path / "other" / archive.name).write_bytes(archive.read_bytes())
+    assert len(write(6, "append", "other")) == 6
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, sf001):
     languages = language_id.document_languages(spark, sf001).where("held_out").join(
         tables.read(spark, sf001, "documents").select("doc_id", "lang"), "doc_id")
