@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from roadflow.operators import quality
+from roadflow.plans import quality as quality_jobs
 from roadflow.plans import tables as table_jobs
 from roadflow.plans import traffic
 from roadflow.schemas import READINGS
@@ -39,6 +40,18 @@ def test_enforce_columns_modes(spark):
     assert got == {("null_link_id",), ("null_timestamp", "long_link_id")}
 
 
+def test_column_check_writes_a_quarantine_or_fails(spark, tmp_path):
+    rows = [("ok", 1.0, 1, 1.0), (None, 1.0, 1, 2.0), (None, 1.0, 1, 2.0)]
+    spark.createDataFrame(rows, READINGS).write.parquet(f"{tmp_path}/bad/traffic_data.parquet")
+    spark.createDataFrame(rows[:1], READINGS).write.parquet(f"{tmp_path}/good/traffic_data.parquet")
+    found = quality_jobs.check_columns(spark, f"{tmp_path}/bad", out_dir=f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in found] == [(*rows[1], ["null_link_id"])] * 2
+    assert spark.read.parquet(f"{tmp_path}/out/reading_quarantine").collect() == found
+    with pytest.raises(quality.ConstraintViolation, match="null_link_id"):
+        quality_jobs.check_columns(spark, f"{tmp_path}/bad", mode="fail")
+    assert quality_jobs.check_columns(spark, f"{tmp_path}/good", mode="fail").count() == 0
+
+
 def test_ensure_tables_creates_only_what_is_missing(spark, tmp_path, sf001):
     folder = str(tmp_path)
     first = {r.table_name: r.row_count for r in table_jobs.ensure_tables(spark, folder).collect()}
