@@ -27,9 +27,9 @@ NOT_SPACE = r"[^ \t-\r]"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Least spreads that fit into the range of a repetition statistic. The default limit
-#: lies at 7.25 spreads, so the far end of the range is beyond it.
-SPREADS = 8
+#: Least spreads that fit into the range of a repetition statistic. The default limit lies
+#: at 7.25: a short text with one line twice is within it, one with many such lines is not.
+SPREADS = 6.5
 
 
 @dataclass(frozen=True)

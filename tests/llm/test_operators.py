@@ -74,11 +74,13 @@ def test_quality_rules_reject_repetition_among_clean_texts(spark):
     rng = random.Random(2)
     fresh = [" ".join(rng.choices([f"word{k}" for k in range(5000)], k=80)) for _ in range(60)]
     short = [" ".join(text.split()[:47]) + "\nsing it again\n" * 2 for text in fresh[:5]]
+    short += ["\n".join([" ".join(text.split()[:42]), " ".join(text.split()[29:42])]) for text in fresh[5:8]]
+    short += ["\n".join([" ".join(text.split()[:29]), *[" ".join(text.split()[29:42])] * 2]) for text in fresh[5:8]]
     repetitive = " ".join(fresh[0].split()[:42]) + "\nread more here" * 13
     rows = [(i, text, "en", "s", "") for i, text in enumerate([*fresh, *short, repetitive])]
     judged = quality_rules.judge_texts(quality_rules.with_statistics(spark.createDataFrame(rows, SCHEMA)),
                                        tables.Workspace(spark, "test"))
-    assert [(r.doc_id, r.base_failed) for r in judged.where("not kept").collect()] == [(65, False)]
+    assert [(r.doc_id, r.base_failed) for r in judged.where("not kept").collect()] == [(71, False)]
 
 
 def test_small_sources_are_judged_by_their_own_texts_too(spark):
