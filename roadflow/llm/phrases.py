@@ -53,9 +53,8 @@ def split_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
     begins = offsets[:-1][offsets[:-1] < len(data)]
     start[begins] = inside[begins]
     at = np.flatnonzero(start)
-    breaks = kind == 2
-    piece = np.cumsum(breaks)[at] + np.searchsorted(offsets, at, side="right")
-    ends = np.append(np.cumsum(inside)[at] - 1, np.count_nonzero(inside)).astype(np.int32)
+    piece = np.searchsorted(np.flatnonzero(kind == 2), at) + np.searchsorted(offsets, at, side="right")
+    ends = np.append(np.cumsum(inside, dtype=np.int32)[at] - 1, np.count_nonzero(inside)).astype(np.int32)
     values = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(data[inside]))
     return Words(np.searchsorted(at, offsets), values), piece
 
@@ -75,7 +74,7 @@ def _counts(texts: DataFrame, n: int, frequent: HashFilter | None) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 words, piece = split_pieces(part.column("text"))
                 langs = part.column("lang").dictionary_encode()
                 lang = np.repeat(langs.indices.to_numpy(), words.counts).astype(np.int64)
