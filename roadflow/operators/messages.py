@@ -22,6 +22,7 @@ NOT_AN_OBJECT = "not_an_object"
 NULL_LINK_ID = "null_link_id"
 LONG_LINK_ID = "long_link_id"
 NULL_TIMESTAMP = "null_timestamp"
+REPEATED_KEY = "repeated_key"
 REASONS = [NOT_AN_OBJECT, NULL_LINK_ID, LONG_LINK_ID, NULL_TIMESTAMP]
 
 
@@ -77,22 +78,35 @@ def lag_seconds() -> Column:
 
 
 def earliest_per_key(accepted_records: DataFrame) -> DataFrame:
-    """One reading per (link_id, timestamp): the earliest record's values.
+    """One reading per (link_id, timestamp): the earliest record's values and place.
 
     ``min_by`` with a (broker time, partition, offset) ordering key is a
     partial aggregate, so repeats of one reading collapse map-side.
     """
     order = F.struct("record_time", "partition", "offset")
-    values = F.struct("avg_speed", "travel_time")
-    return (accepted_records.groupBy("link_id", "timestamp")
-            .agg(F.min_by(values, order).alias("v"))
-            .select("link_id", F.col("v.avg_speed").alias("avg_speed"),
-                    F.col("v.travel_time").alias("travel_time"), "timestamp"))
+    values = F.struct("avg_speed", "travel_time", "record_time", "partition", "offset")
+    return accepted_records.groupBy("link_id", "timestamp").agg(F.min_by(values, order).alias("v")).select(
+        "link_id", "v.avg_speed", "v.travel_time", "timestamp", "v.record_time", "v.partition", "v.offset")
 
 
-def ingestible_readings(records: DataFrame) -> DataFrame:
-    """The readings a full ingest of ``records`` stores, one per key."""
-    return earliest_per_key(accepted(decoded(distinct_records(records))))
+def load_violations(decoded_records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Records that a table with a key would refuse, with the first reason that applies.
+
+    Beside the reasons for rejection that is ``repeated_key``: a reading whose (link_id,
+    timestamp) is among the keys of ``stored``, or which an earlier record has that none of
+    those reasons holds back. The first holder of each key is found map-side, so a key
+    that very many records share costs no more than others.
+    """
+    keys = ["link_id", "timestamp"]
+    order = F.struct("record_time", "partition", "offset")
+    taken = stored.select(*keys, F.lit(True).alias("taken"), F.lit(None).cast("struct<t:timestamp,p:int,o:bigint>").alias("order"))
+    offered = accepted(decoded_records).select(*keys, F.lit(False).alias("taken"), order.alias("order"))
+    holders = taken.union(offered).groupBy(*keys).agg(
+        F.bool_or("taken").alias("taken"), F.min("order").alias("first")).where(F.col("link_id").isNotNull())
+    repeated = accepted(decoded_records).join(holders, keys).where(
+        F.col("taken") | (order > F.col("first"))).withColumn("reason", F.lit(REPEATED_KEY))
+    columns = ["partition", "offset", "reason", "link_id", "timestamp"]
+    return decoded_records.where(F.col("reason").isNotNull()).select(*columns).union(repeated.select(*columns))
 
 
 def message_duplicates(records: DataFrame) -> DataFrame:

@@ -47,6 +47,39 @@ def enforce_columns(readings: DataFrame, mode: str = "quarantine") -> DataFrame:
     raise ValueError(f"mode must be 'quarantine' or 'fail', got {mode!r}")
 
 
+def _measures() -> Column:
+    """Orders the rows of a key: smallest speed, then travel time; NaN above numbers, null last."""
+    return F.struct(F.col("avg_speed").isNull().alias("no_speed"), "avg_speed",
+                    F.col("travel_time").isNull().alias("no_time"), "travel_time")
+
+
+def one_per_key(readings: DataFrame) -> DataFrame:
+    """The first row by measures of every valid key, with how many ``copies`` it had.
+
+    ``conflict`` tells whether any of them differed in a measure. Both come from one
+    aggregate that combines map-side, also for a key that very many rows share.
+    """
+    others = [c for c in readings.columns if c not in READING_COLUMNS]
+    row = F.struct(_measures().alias("measures"), *others)
+    return enforce_columns(readings).groupBy("link_id", "timestamp").agg(
+        F.min(row).alias("kept"), F.max(_measures()).alias("last"), F.count("*").alias("copies")).select(
+        "link_id", "kept.measures.avg_speed", "kept.measures.travel_time", "timestamp",
+        *[f"kept.{c}" for c in others], "copies", (F.col("kept.measures") != F.col("last")).alias("conflict"))
+
+
+def refused(readings: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows that can't stay in a table with constraints, with the ``reason``.
+
+    These are all rows that break a column constraint, and of each key the distinct
+    rows that differ from the one in ``kept``, a result of ``one_per_key``.
+    """
+    broken = check_columns(readings).select(*READING_COLUMNS, F.get("violations", F.lit(0)).alias("reason"))
+    winners = kept.where("conflict").select("link_id", "timestamp", _measures().alias("winner"))
+    losers = readings.join(winners, ["link_id", "timestamp"]).where(_measures() != F.col("winner")).select(
+        *READING_COLUMNS).distinct()
+    return broken.union(losers.withColumn("reason", F.lit("key_conflict")))
+
+
 def check_primary_key(readings: DataFrame) -> DataFrame:
     """Keys stored more than once; distinct_rows 1 means pure repeats."""
     return (readings.filter(F.col("link_id").isNotNull() & F.col("timestamp").isNotNull())

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow import schemas
 from roadflow.operators import messages as ops
+from roadflow.operators.quality import ConstraintViolation
 from roadflow.plans import collect
 from roadflow.sources import store, tables, topic, workspace
+from roadflow.sources.versions import VersionedTable
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,58 +61,92 @@ def _record_date() -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros("record_time") / 86_400_000_000).cast("int"))
 
 
-def ingest_records(spark: SparkSession, records: DataFrame, table_path: str,
+def ingest_records(spark: SparkSession, records: DataFrame, table: VersionedTable,
                    quarantine_path: str, accepted_path: str | None = None) -> None:
     """Ingest one batch of topic records into the keyed readings table.
 
     Rejected records go to the quarantine with their reason, position and raw
-    value; accepted ones are reduced to one reading per key and appended when
-    the key is not stored yet. With ``accepted_path`` the position and reading
-    key of every accepted record is logged too. Every output is keyed and
-    appended only when absent, so running it again over the same records, or
-    replaying a micro-batch, changes nothing.
+    value; accepted ones are reduced to one reading per key, the earliest record's,
+    and merged into the table. With ``accepted_path`` the position and reading
+    key of every accepted record is logged too. Every output is keyed, so running
+    it again over the same records, or replaying a micro-batch, changes nothing.
+    Records are decoded once, into files on shared storage, so that lost executors
+    cost no more than their own tasks.
     """
-    decoded = (ops.decoded(ops.distinct_records(records))
-               .withColumn(RECORD_DATE, _record_date())
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    record_id = ["topic", "partition", "offset"]
-    try:
-        # One pass sizes all three outputs: date spans and row counts.
-        bad, good_flag = F.col("reason").isNotNull(), F.col("reason").isNull()
-        day = store.event_date(F.col("timestamp"))
-        s = decoded.agg(
-            F.min(F.when(bad, F.col(RECORD_DATE))), F.max(F.when(bad, F.col(RECORD_DATE))),
-            F.count_if(bad),
-            F.min(F.when(good_flag, F.col(RECORD_DATE))),
-            F.max(F.when(good_flag, F.col(RECORD_DATE))),
-            F.count_if(good_flag),
-            F.min(F.when(good_flag, day)), F.max(F.when(good_flag, day))).first()
+    bad = F.col("reason").isNotNull()
+    staged = workspace.StagedTable(spark, "ingest", ops.decoded(ops.distinct_records(records)).select(
+        *ops.RECORD_ID, F.when(bad, F.col("value")).alias("value"), "record_time", "link_id", "avg_speed",
+        "travel_time", "timestamp", "reason", _record_date().alias(RECORD_DATE)))
+    with staged as decoded:
+        # One pass sizes the two logs: date spans and row counts.
+        date = F.col(RECORD_DATE)
+        s = decoded.agg(*[f(F.when(c, date)) for c in (bad, ~bad) for f in (F.min, F.max, F.count)]).first()
         store.append_absent(spark, quarantine_path, decoded.filter(bad),
-                            record_id, RECORD_DATE, QUARANTINE, (s[0], s[1], s[2]))
+                            ops.RECORD_ID, RECORD_DATE, QUARANTINE, s[:3])
         good = ops.accepted(decoded)
         if accepted_path:
-            store.append_absent(spark, accepted_path, good, record_id, RECORD_DATE, ACCEPTED_LOG,
-                                (s[3], s[4], s[5]))
-        readings = ops.earliest_per_key(good)
-        store.append_new_readings(spark, table_path, readings, (s[6], s[7], s[5]))
-    finally:
-        decoded.unpersist()
+            store.append_absent(spark, accepted_path, good, ops.RECORD_ID, RECORD_DATE, ACCEPTED_LOG, s[3:])
+        store.merge_readings(table, store.with_event_date(ops.earliest_per_key(good)))
 
 
-def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
+def load_strictly(spark: SparkSession, records: DataFrame, tables_dir: str, table: VersionedTable) -> DataFrame:
+    """Load all records into the readings table, or none if any breaks a constraint.
+
+    Returns the records that do (``partition, offset, reason, link_id, timestamp``); no rows
+    mean that every reading was stored. A repeated key is a violation even if all values
+    agree, so loading the same records again reports each of them. If ``table`` doesn't exist,
+    the readings in ``tables_dir`` count as stored, and the first load that succeeds takes
+    them over. Readers see the table before the load or after it.
+    """
+    with workspace.StagedTable(spark, "strict", ops.decoded(ops.distinct_records(records)).drop("value")) as decoded:
+        stored = table.read() if table.exists() else tables.stored_readings(spark, tables_dir)
+        good = store.with_event_date(ops.accepted(decoded))
+        days = [r[0] for r in good.select(store.EVENT_DATE).distinct().collect()]
+        near = stored.where(F.col(store.EVENT_DATE).isNull() | F.col(store.EVENT_DATE).isin([d for d in days if d]))
+        path = f"{workspace.new_run_dir(spark, 'violations')}/violations"
+        ops.load_violations(decoded, near).write.parquet(path)
+        violations = spark.read.parquet(path)
+        if violations.isEmpty():
+            new = good.select(*table.schema.names)
+            if not table.exists():
+                new = new.unionByName(stored)
+            table.append(new, *schemas.READINGS_KEY)
+        return violations
+
+
+def strict_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  on_violation: str = "report") -> DataFrame:
+    """Load the whole topic into the readings table, all or nothing; return the violations.
+
+    ``on_violation="fail"`` raises ``ConstraintViolation`` if there are any.
+    """
+    if on_violation not in ("report", "fail"):
+        raise ValueError(f"on_violation must be 'report' or 'fail', got {on_violation!r}")
+    out_dir = out_dir or workspace.new_run_dir(spark, "strict")
+    table = store.readings_table(spark, tables.table_path(out_dir, "traffic_data"))
+    violations = load_strictly(spark, _records(spark, tables_dir), tables_dir, table)
+    if on_violation == "fail":
+        refuse(violations)
+    return violations
 
 
-def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
-    return store.read_readings_store(spark, table_path).select(*schemas.READING_COLUMNS)
+def refuse(violations: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` if there is any violation."""
+    first = violations.first()
+    if first is not None:
+        raise ConstraintViolation(f"nothing stored: {first.reason} at partition {first.partition}, offset {first.offset}")
+
+
+def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
 
 
 def backfill_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the whole topic, read as a batch, into a readings table; return it."""
     out_dir = out_dir or workspace.new_run_dir(spark, "backfill")
-    table_path = f"{out_dir}/traffic_data"
-    ingest_records(spark, _records(spark, tables_dir), table_path, f"{out_dir}/quarantine")
-    return stored_readings(spark, table_path)
+    table = store.readings_table(spark, tables.table_path(out_dir, "traffic_data"))
+    ingest_records(spark, _records(spark, tables_dir), table, f"{out_dir}/quarantine")
+    return tables.readings(spark, out_dir)
 
 
 def responses_to_table(spark: SparkSession, tables_dir: str,
@@ -120,7 +155,6 @@ def responses_to_table(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or workspace.new_run_dir(spark, "chain")
     topic_dir = f"{out_dir}/topic"
     collect.publish(spark, collect.collect_readings(spark, tables_dir, out_dir), topic_dir)
-    table_path = f"{out_dir}/traffic_data"
-    ingest_records(spark, topic.read_folder(spark, topic_dir), table_path,
-                   f"{out_dir}/quarantine")
-    return stored_readings(spark, table_path)
+    table = store.readings_table(spark, tables.table_path(out_dir, "traffic_data"))
+    ingest_records(spark, topic.read_folder(spark, topic_dir), table, f"{out_dir}/quarantine")
+    return tables.readings(spark, out_dir)

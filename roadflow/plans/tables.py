@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow import schemas
+from roadflow.operators import quality
 from roadflow.sources import store, tables, workspace
+from roadflow.sources.versions import VersionedTable, joined
 
 MANAGED_TABLES = {"traffic_data": schemas.READINGS, "cctv_streams": schemas.CAMERAS}
 
@@ -31,45 +32,56 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def compacted(readings: DataFrame, partitions: int) -> DataFrame:
-    """Distinct stored rows with their UTC day, range-partitioned and sorted.
+def table_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the readings without exact repeats, in parts by day, and return them.
 
-    Range partitioning on (day, link, time) both spreads a busy link over
-    several tasks and co-locates identical rows, so the de-duplication reuses
-    it and the table is written without a second shuffle.
+    The table in ``out_dir`` is replaced whole: its readers see the rows of one run or of
+    the next. Range partitioning on (day, link, time) spreads a busy link over several
+    tasks and brings equal rows together, so de-duplication needs no shuffle of its own.
     """
-    dated = store.with_event_date(readings)
-    keys = [store.EVENT_DATE, "link_id", "timestamp"]
-    return (dated.repartitionByRange(partitions, *keys)
-            .dropDuplicates(schemas.READING_COLUMNS + [store.EVENT_DATE])
-            .sortWithinPartitions(*keys))
+    table = store.readings_table(spark, tables.table_path(out_dir or workspace.new_run_dir(spark, "compaction"),
+                                                          "traffic_data"))
+    stored = tables.stored_readings(spark, tables_dir)
+    row = [*schemas.READING_COLUMNS, store.EVENT_DATE]
+    distinct = stored.repartitionByRange(store.EVENT_DATE, *schemas.READINGS_KEY).groupBy(*row).agg(
+        F.min(F.struct(*store.RECORD_ORDER)).alias("place"))
+    table.replace(distinct.select(*row, "place.*"), *schemas.READINGS_KEY)
+    return table.read().select(*row)
+
 
+def reading_quarantine(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """Readings that repairs took out of the table, in parts by reason."""
+    schema = T.StructType([*schemas.READINGS, T.StructField("reason", T.StringType())])
+    return VersionedTable(spark, f"{out_dir}/reading_quarantine", schema, "reason")
 
-def compact_table(spark: SparkSession, readings: DataFrame, root: str, table: str,
-                  partitions: int | None = None) -> str:
-    """Write a compacted copy of ``readings`` and switch ``table`` to it.
 
-    The copy goes to a new folder under ``root``; the catalog table is then
-    created on it, or re-pointed to it with one ALTER TABLE, so readers of
-    the table see the old or the new files, never a mix.
+def repair_readings_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the readings table under its constraints; return it with one row per key.
+
+    Rows that break a constraint and rows that lose a key conflict go to the table
+    ``reading_quarantine`` in ``out_dir``, with the reason. The repaired table lies there
+    too; if it exists already, it is the one that is repaired, and a run that finds
+    nothing to mend changes neither table.
+    """
+    out_dir = out_dir or workspace.new_run_dir(spark, "repair")
+    table = store.readings_table(spark, tables.table_path(out_dir, "traffic_data"))
+    source = tables.stored_readings(spark, out_dir if table.exists() else tables_dir)
+    with workspace.StagedTable(spark, "repair", quality.one_per_key(source)) as keyed:
+        refused = quality.refused(source, keyed)
+        if not table.exists() or not refused.isEmpty() or not keyed.where("copies > 1").isEmpty():
+            _quarantine(reading_quarantine(spark, out_dir), refused, table.version())
+            table.replace(keyed.select(*table.schema.names), *schemas.READINGS_KEY)
+    return table.read().select(*schemas.READING_COLUMNS)
+
+
+def _quarantine(quarantine: VersionedTable, refused: DataFrame, version: int) -> None:
+    """Add rows taken out of the readings table at ``version``.
+
+    A repair that failed before it replaced the table left that version in place; the rows
+    that it had added are replaced by those of this attempt.
     """
-    partitions = partitions or spark.sparkContext.defaultParallelism
-    location = f"{root}/v-{uuid.uuid4().hex[:12]}"
-    (compacted(readings, partitions).write.partitionBy(store.EVENT_DATE).parquet(location))
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE TABLE {table} (link_id STRING, avg_speed DOUBLE, travel_time INT, "
-                  f"`timestamp` DOUBLE, {store.EVENT_DATE} DATE) USING parquet "
-                  f"PARTITIONED BY ({store.EVENT_DATE}) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-    return location
-
-
-def table_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     table: str = "traffic_data_compacted") -> DataFrame:
-    """Rewrite the readings without exact repeats, laid out by day; return it."""
-    out_dir = out_dir or workspace.new_run_dir(spark, "compaction")
-    compact_table(spark, tables.readings(spark, tables_dir), out_dir, table)
-    return spark.read.table(table)
+    before, parts, notes = quarantine.state()
+    if notes.get("version") == version:
+        parts = notes["parts"]
+    quarantine.commit(before, joined(parts, quarantine.write(refused, *schemas.READINGS_KEY)),
+                      {"version": version, "parts": parts})

@@ -7,15 +7,22 @@ only scans the days its batch touches when it looks for stored keys.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow import schemas
+from roadflow.sources.versions import VersionedTable, joined
 
 EVENT_DATE = "event_date"
+_REPLACES = "replaces_stored"
+#: Where a reading comes from: of the copies of a reading, the earliest record's stays.
+RECORD_ORDER = ["record_time", "partition", "offset"]
 READINGS_STORED = T.StructType(schemas.READINGS.fields + [
-    T.StructField(EVENT_DATE, T.DateType())])
+    T.StructField("record_time", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField(EVENT_DATE, T.DateType())])
 
 
 def event_date(ts: F.Column) -> F.Column:
@@ -52,9 +59,9 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
-def read_readings_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored readings (declared columns plus the day partition)."""
-    return spark.read.schema(READINGS_STORED).parquet(path)
+def readings_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The keyed readings table at ``path``, in parts by day."""
+    return VersionedTable(spark, path, READINGS_STORED, EVENT_DATE)
 
 
 def with_event_date(readings: DataFrame) -> DataFrame:
@@ -118,8 +125,36 @@ def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     write_by_date(fresh.select(*schema.fieldNames()), path, date_col, keys)
 
 
-def append_new_readings(spark: SparkSession, path: str, batch: DataFrame,
-                        span: tuple | None = None) -> None:
-    """Append readings of ``batch`` (one per key) whose key is not stored yet."""
-    append_absent(spark, path, with_event_date(batch), ["link_id", "timestamp"],
-                  EVENT_DATE, READINGS_STORED, span)
+def merge_readings(table: VersionedTable, batch: DataFrame) -> None:
+    """Add the readings of ``batch`` to the table, one per key (link_id, timestamp).
+
+    ``batch`` has the columns of ``READINGS_STORED``, one row per key. A reading whose
+    key is new is appended; one from an earlier record than the stored copy replaces
+    it. So the table doesn't depend on how records were split into batches, and a batch
+    that comes again changes nothing. Only days with a replaced reading are rewritten,
+    and only keys of the batch's own days are read.
+    """
+    keys = list(schemas.READINGS_KEY)
+    before, parts, notes = table.state()
+    days = {day_part(r[0]) for r in batch.select(EVENT_DATE).distinct().collect()}
+    touched = {day: folders for day, folders in parts.items() if day in days}
+    order = F.struct(*RECORD_ORDER)
+    stored = table.rows(touched).select(*keys, F.struct(order.alias("order")).alias("stored"))
+    changes = batch.join(stored, keys, "left").where(
+        F.col("stored").isNull() | (order < F.col("stored.order"))).withColumn(
+        _REPLACES, F.col("stored").isNotNull()).drop("stored") if touched else batch.withColumn(_REPLACES, F.lit(False))
+    added = table.write(changes, *keys)
+    replacing = table.rows({day: folders for day, folders in added.items() if day in touched},
+                           T.StructField(_REPLACES, T.BooleanType())).where(_REPLACES)
+    rewritten = {day_part(r[0]) for r in replacing.select(EVENT_DATE).distinct().collect()} if touched else set()
+    if rewritten:
+        left = table.rows({day: touched[day] for day in rewritten}).join(replacing, keys, "left_anti")
+        parts = {day: folders for day, folders in parts.items() if day not in rewritten}
+        parts = joined(parts, table.write(left, *keys))
+    if added or not before:
+        table.commit(before, joined(parts, added), notes)
+
+
+def day_part(day: datetime.date | None) -> str:
+    """The name of a day's folder in a table with parts by ``event_date``."""
+    return f"{EVENT_DATE}={day or '__HIVE_DEFAULT_PARTITION__'}"

@@ -8,9 +8,11 @@ one and a missing column or a type mismatch is an error, never a silent cast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow import schemas
+from roadflow.sources import store
 
 
 class SchemaMismatch(ValueError):
@@ -60,12 +62,30 @@ def read_declared(spark: SparkSession, path: str,
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from a table folder."""
-    return read_declared(spark, table_path(tables_dir, name),
-                         schemas.TABLE_SCHEMAS[name])
+    return read_declared(spark, table_path(tables_dir, name), schemas.TABLE_SCHEMAS[name])
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "traffic_data")
+def readings(spark: SparkSession, tables_dir: str, since: float | None = None) -> DataFrame:
+    """The stored readings: plain Parquet files or the keyed table that ingest fills.
+
+    With ``since`` a table kept in parts by day leaves out days that end before that
+    time; readings without a day stay. The caller still filters by time.
+    """
+    found = stored_readings(spark, tables_dir)
+    day = F.col(store.EVENT_DATE)
+    if since is not None and store.readings_table(spark, table_path(tables_dir, "traffic_data")).exists():
+        found = found.where(day.isNull() | (day >= store.event_date(F.lit(float(since)))))
+    return found.select(*schemas.READING_COLUMNS)
+
+
+def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored readings with their UTC day and the record each came from, null if unknown."""
+    keyed = store.readings_table(spark, table_path(tables_dir, "traffic_data"))
+    if keyed.exists():
+        return keyed.read()
+    plain = store.with_event_date(read_table(spark, tables_dir, "traffic_data"))
+    return plain.select(*[F.col(f.name) if f.name in plain.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in store.READINGS_STORED])
 
 
 def cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +115,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     A table stored as a folder streams every file added to it; a table
     stored as a single file streams that file from its parent folder.
     """
-    from roadflow.sources import store
-
     schema = schemas.TABLE_SCHEMAS[name]
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schema)

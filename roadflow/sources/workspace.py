@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -33,3 +33,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(f"{work_root(spark)}/roadflow/checkpoints")
+
+
+class StagedTable:
+    """A result that several steps read, written once to shared storage and deleted after them.
+
+    Unlike a persisted frame it outlives the executors that computed it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, df: DataFrame):
+        self.spark, self.df, self.path = spark, df, new_run_dir(spark, f"staged-{label}")
+
+    def __enter__(self) -> DataFrame:
+        self.df.write.parquet(self.path)
+        return self.spark.read.schema(self.df.schema).parquet(self.path)
+
+    def __exit__(self, *error: object) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,46 +2,89 @@
 
 ``start_ingest`` runs the batch ingest of ``roadflow.plans.ingest`` on every
 micro-batch of the topic: rejected records to the quarantine, accepted
-records to the accepted-record log, one reading per new key to the readings
-table. Running reports then stream from the tables it appends to, so each
-reading or record is counted exactly once however often a batch is replayed.
+records to the accepted-record log, one reading per key into the readings
+table. Reports about readings follow that table day by day, see
+``roadflow.streaming.summaries``, so a reading that is replaced later counts
+once, by its present values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow import schemas
 from roadflow.operators import messages
 from roadflow.plans import ingest as batch_ingest
+from roadflow.plans.defaults import AS_OF
 from roadflow.sources import store, tables, workspace
-from roadflow.streaming import sinks
+from roadflow.sources.versions import VersionedTable, joined
+from roadflow.streaming import sinks, summaries
 
-TABLE = "traffic_data"
 QUARANTINE = "quarantine"
 ACCEPTED = "accepted_records"
 
 
+def readings_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The readings table that a stream keeps in ``out_dir``; serving jobs read it from there."""
+    return store.readings_table(spark, tables.table_path(out_dir, "traffic_data"))
+
+
 def start_ingest(spark: SparkSession, records: DataFrame, out_dir: str,
-                 available_now: bool = True, processing_time: str | None = None):
-    """Start the ingest of a stream of topic records into ``out_dir``."""
+                 available_now: bool = True, processing_time: str | None = None,
+                 on_violation: str = "quarantine", after_batch: Callable[[], None] | None = None):
+    """Start the ingest of a stream of topic records into ``out_dir``.
+
+    ``on_violation="fail"`` takes each micro-batch all or nothing: a rejected record or a
+    repeated key stops the stream before anything of its batch is stored. ``after_batch``
+    runs when a batch is stored, and again if the batch is replayed.
+    """
+    if on_violation not in ("quarantine", "fail"):
+        raise ValueError(f"on_violation must be 'quarantine' or 'fail', got {on_violation!r}")
+    table = readings_table(spark, out_dir)
+
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch_ingest.ingest_records(spark, batch, f"{out_dir}/{TABLE}",
-                                    f"{out_dir}/{QUARANTINE}", f"{out_dir}/{ACCEPTED}")
-    writer = (records.writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/ingest"))
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime=processing_time or "10 seconds"))
-    return writer.start()
+        if on_violation == "fail":
+            store_strictly(spark, batch, table, epoch_id)
+        else:
+            batch_ingest.ingest_records(spark, batch, table, f"{out_dir}/{QUARANTINE}", f"{out_dir}/{ACCEPTED}")
+        if after_batch:
+            after_batch()
+    return _started(records.writeStream.foreachBatch(each_batch), f"{out_dir}/_checkpoints/ingest",
+                    available_now, processing_time)
+
+
+def _started(writer, checkpoint: str, available_now: bool, processing_time: str | None):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime=processing_time or "10 seconds")).start()
+
+
+def store_strictly(spark: SparkSession, batch: DataFrame, table: VersionedTable, epoch_id: int) -> None:
+    """Store a micro-batch whole, or raise ``ConstraintViolation`` and store nothing of it.
+
+    The table notes the last batch that it took, so that a replay isn't taken for repeated keys.
+    """
+    before, parts, notes = table.state()
+    if notes.get("batch", -1) >= epoch_id:
+        return
+    decoded = messages.decoded(messages.distinct_records(batch)).drop("value")
+    with workspace.StagedTable(spark, "strict", decoded) as staged:
+        good = store.with_event_date(messages.accepted(staged))
+        days = {store.day_part(r[0]) for r in good.select(store.EVENT_DATE).distinct().collect()}
+        stored = table.rows({day: folders for day, folders in parts.items() if day in days})
+        batch_ingest.refuse(messages.load_violations(staged, stored))
+        added = table.write(good.select(*table.schema.names), *schemas.READINGS_KEY)
+        table.commit(before, joined(parts, added), notes | {"batch": epoch_id})
 
 
 def ingest_available(spark: SparkSession, tables_dir: str, out_dir: str,
-                     files_per_trigger: int | None = None) -> None:
+                     files_per_trigger: int | None = None, **options) -> None:
     """Ingest every topic record available now, in as many batches as needed."""
     records = tables.stream_table(spark, tables_dir, "reading_messages", files_per_trigger)
-    sinks.run_available(start_ingest(spark, records, out_dir))
+    sinks.run_available(start_ingest(spark, records, out_dir, **options))
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -49,7 +92,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Run the streaming ingest over the topic; return the readings table."""
     out_dir = out_dir or workspace.new_run_dir(spark, "stream-ingest")
     ingest_available(spark, tables_dir, out_dir, files_per_trigger)
-    return batch_ingest.stored_readings(spark, f"{out_dir}/{TABLE}")
+    return tables.readings(spark, out_dir)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -74,59 +117,70 @@ def _report(spark: SparkSession, out_dir: str, source: str, schema: T.StructType
     return sinks.latest(spark, log, keys, out_schema)
 
 
-LINK_STATS = schemas.LINK_STATS
-LINK_WINDOWS = T.StructType([
-    T.StructField("link_id", T.StringType()), T.StructField("window_start", T.LongType()),
-    T.StructField("readings", T.LongType()), T.StructField("mean_speed", T.DoubleType())])
 LAG_BY_HOUR = T.StructType([
     T.StructField("hour_start", T.LongType()), T.StructField("records", T.LongType()),
     T.StructField("late", T.LongType()), T.StructField("max_lag_seconds", T.DoubleType())])
 
 
-def link_stats_report(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("link_id").agg(
-        F.avg("avg_speed").alias("avg_speed_mean"), F.count(F.lit(1)).alias("count"))
-
-
-def link_windows_report(readings: DataFrame, window_seconds: int = 300) -> DataFrame:
-    s = F.col("avg_speed")
-    finite = F.when(~F.isnan(s) & (F.abs(s) != float("inf")), s)
-    start = (F.floor(F.col("timestamp") / window_seconds) * window_seconds).cast("bigint")
-    return readings.groupBy("link_id", start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(finite).alias("mean_speed"))
-
-
-def latest_report(readings: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("avg_speed", "travel_time", "timestamp"), F.col("timestamp"))
-    return (readings.groupBy("link_id").agg(newest.alias("r"))
-            .select("link_id", "r.avg_speed", "r.travel_time", "r.timestamp"))
-
-
 def stream_link_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       files_per_trigger: int | None = None) -> DataFrame:
     """Per-link mean speed and count, kept up to date as the topic streams in."""
     out_dir = out_dir or workspace.new_run_dir(spark, "stream-stats")
-    ingest_available(spark, tables_dir, out_dir, files_per_trigger)
-    return _report(spark, out_dir, TABLE, store.READINGS_STORED, "link_stats",
-                   link_stats_report, ["link_id"], LINK_STATS)
+    days = summaries.link_days(spark, out_dir)
+    ingest_available(spark, tables_dir, out_dir, files_per_trigger,
+                     after_batch=lambda: summaries.refresh_link_days(readings_table(spark, out_dir), days))
+    summaries.refresh_link_days(readings_table(spark, out_dir), days)
+    return summaries.link_totals(days.read()).select("link_id", "avg_speed_mean", "count")
 
 
 def stream_link_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Five-minute windows per link on reading time, late readings included."""
     out_dir = out_dir or workspace.new_run_dir(spark, "stream-windows")
-    ingest_available(spark, tables_dir, out_dir, files_per_trigger)
-    return _report(spark, out_dir, TABLE, store.READINGS_STORED, "link_windows",
-                   link_windows_report, ["link_id", "window_start"], LINK_WINDOWS)
+    windows = summaries.link_windows(spark, out_dir)
+    ingest_available(spark, tables_dir, out_dir, files_per_trigger,
+                     after_batch=lambda: summaries.refresh_link_windows(readings_table(spark, out_dir), windows))
+    summaries.refresh_link_windows(readings_table(spark, out_dir), windows)
+    return windows.read().select("link_id", "window_start", "readings", "mean_speed")
+
+
+def start_dashboard(spark: SparkSession, records: DataFrame, out_dir: str, now: float | None = None,
+                    minutes: int = 10, available_now: bool = True, processing_time: str | None = None):
+    """Ingest a stream of topic records and refresh the dashboard table after each batch.
+
+    Runs until stopped with ``available_now=False``. ``now`` is the clock that recent
+    readings are counted by, the time of each refresh if None.
+    """
+    days, board = summaries.link_days(spark, out_dir), summaries.dashboard(spark, out_dir)
+
+    def refresh() -> None:
+        summaries.refresh_link_days(readings_table(spark, out_dir), days)
+        summaries.refresh_dashboard(spark, out_dir, days, board, now, minutes)
+    return start_ingest(spark, records, out_dir, available_now, processing_time, after_batch=refresh)
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None, now: float = AS_OF,
+                   minutes: int = 10, files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the topic as a stream; return each link's latest reading, statistics and recent activity."""
+    out_dir = out_dir or workspace.new_run_dir(spark, "dashboard")
+    records = tables.stream_table(spark, tables_dir, "reading_messages", files_per_trigger)
+    sinks.run_available(start_dashboard(spark, records, out_dir, now, minutes))
+    days, board = summaries.link_days(spark, out_dir), summaries.dashboard(spark, out_dir)
+    # The clock may have moved without any new record.
+    summaries.refresh_dashboard(spark, out_dir, days, board, now, minutes)
+    return board.read().select(*summaries.DASHBOARD.names)
 
 
 def stream_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
-    """Latest reading of every link, replaced only by a newer reading."""
+    """Latest reading of every link, merged from the topic micro-batch by micro-batch."""
     out_dir = out_dir or workspace.new_run_dir(spark, "stream-latest")
-    ingest_available(spark, tables_dir, out_dir, files_per_trigger)
-    return _report(spark, out_dir, TABLE, store.READINGS_STORED, "latest",
-                   latest_report, ["link_id"], schemas.READINGS)
+    latest = summaries.latest_readings(spark, out_dir)
+    records = tables.stream_table(spark, tables_dir, "reading_messages", files_per_trigger)
+    sinks.run_available(_started(
+        records.writeStream.foreachBatch(lambda batch, _: summaries.merge_latest(
+            latest, messages.accepted(messages.decoded(batch)))), f"{out_dir}/_checkpoints/latest", True, None))
+    return latest.read().select(*schemas.READING_COLUMNS)
 
 
 def stream_lag_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -23,13 +23,13 @@ def test_bare_tokens_are_no_timestamps(spark):
 
 
 def test_far_timestamps_are_stored_once(spark, tmp_path):
-    rows = [("a", 1.0, 1, 1773532800000000.0), ("a", 1.0, 1, 5.0), ("b", 1.0, 1, 1e300)]
-    batch = spark.createDataFrame(rows, "link_id string, avg_speed double, travel_time int, timestamp double")
-    path = str(tmp_path / "readings")
+    rows = [("a", 1773532800000000.0), ("a", 5.0), ("b", 1e300)]
+    batch = spark.createDataFrame(rows, "link_id string, timestamp double").selectExpr(
+        "link_id", "1D avg_speed", "1 travel_time", "timestamp", "timestamp'2026-03-01' record_time", "0 partition", "7L offset")
+    table = store.readings_table(spark, str(tmp_path / "readings"))
     for part in (batch.where("timestamp < 10"), batch, batch):
-        store.append_new_readings(spark, path, part)
-    assert sorted(r.timestamp for r in store.read_readings_store(spark, path).collect()) == [
-        5.0, 1773532800000000.0, 1e300]
+        store.merge_readings(table, store.with_event_date(part))
+    assert sorted(r.timestamp for r in table.read().collect()) == [5.0, 1773532800000000.0, 1e300]
 
 
 def test_an_id_with_a_blank_gets_no_answer():
