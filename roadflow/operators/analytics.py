@@ -32,8 +32,7 @@ def utc_day(ts: Column) -> Column:
 
 def link_hour_of_day_profile(readings: DataFrame, offset_hours: int = 9) -> DataFrame:
     """Per link and local hour of day: readings and speed mean, min and max."""
-    local = F.col("timestamp") + 3600 * offset_hours
-    hour = F.floor(F.pmod(local, F.lit(86400.0)) / 3600).cast("int")
+    hour = local_hour(offset_hours)
     return (timed(readings).withColumn("s", finite_speed()).filter(F.col("s").isNotNull())
             .groupBy("link_id", hour.alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("s").alias("mean_speed"),
@@ -162,6 +161,41 @@ def approx_speed_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFr
                     F.col("q")[1].alias("p85"), F.col("q")[2].alias("p95")))
 
 
+def local_hour(offset_hours: int) -> Column:
+    """The hour 0 to 23 of a reading on a clock ``offset_hours`` ahead of UTC."""
+    return F.floor(F.pmod(F.col("timestamp") + 3600 * offset_hours, F.lit(86400.0)) / 3600).cast("int")
+
+
+def link_speed_percentile_hourly(readings: DataFrame, offset_hours: int = 9, accuracy: int = 1_000) -> DataFrame:
+    """Per link and local hour of day the number of speeds, their median and 85th percentile.
+
+    The percentiles come from a mergeable sketch whose rank error is at most n / accuracy.
+    """
+    rows = timed(readings).where(F.abs("timestamp") < float("inf")).withColumn("s", finite_speed()).where("s is not null")
+    return rows.groupBy("link_id", local_hour(offset_hours).alias("hour_of_day")).agg(
+        F.count("*").alias("speeds"), F.percentile_approx("s", [0.5, 0.85], accuracy).alias("q")).select(
+        "link_id", "hour_of_day", "speeds", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p85"))
+
+
+def network_congestion(readings: DataFrame, offset_hours: int = 9) -> DataFrame:
+    """Per clock hour how fast links run, as a share of each link's own free-flow speed.
+
+    Free flow is a link's highest mean speed by local hour of day. Repeated rows count once,
+    and every link weighs the same. Sums per link and clock hour feed both figures, so the
+    readings are read and shuffled once.
+    """
+    rows = timed(readings).where(F.abs("timestamp") < float("inf")).withColumn("s", finite_speed()).where("s > 0").select(
+        *READING_COLUMNS).distinct()
+    start = (F.floor(F.col("timestamp") / 3600) * 3600).cast("long")
+    hours = rows.groupBy("link_id", start.alias("hour_start"), local_hour(offset_hours).alias("hour")).agg(
+        F.sum("avg_speed").alias("total"), F.count("*").alias("n"))
+    free = hours.groupBy("link_id", "hour").agg((F.sum("total") / F.sum("n")).alias("speed")).groupBy("link_id").agg(
+        F.max("speed").alias("free_flow"))
+    per_hour = hours.groupBy("link_id", "hour_start").agg((F.sum("total") / F.sum("n")).alias("speed"))
+    return join_per_key(per_hour, free, "link_id").groupBy("hour_start").agg(
+        F.count("*").alias("links"), F.avg(F.col("speed") / F.col("free_flow")).alias("speed_index"))
+
+
 def approx_heavy_links(readings: DataFrame, support: float = 0.05) -> DataFrame:
     """Links holding at least ``support`` of all readings, with their counts.
 
@@ -173,6 +207,14 @@ def approx_heavy_links(readings: DataFrame, support: float = 0.05) -> DataFrame:
     return counts.filter(F.col("approx_count") >= F.lit(support * n))
 
 
-def sample_readings(readings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each stored row kept with probability ``fraction``."""
-    return readings.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_readings(readings: DataFrame, fraction: float = 0.01, seed: int = 42,
+                    place: tuple[str, ...] = ("_metadata.file_name", "_metadata.row_index")) -> DataFrame:
+    """Bernoulli sample: each stored row kept with probability ``fraction``.
+
+    Chance comes from a hash of the seed and the row's place in the stored files, so the
+    same rows are drawn however Spark splits the files into tasks, and none is shuffled.
+    """
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"fraction must be 0 to 1, got {fraction}")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) / float(1 << 53)
+    return readings.where(draw < fraction)

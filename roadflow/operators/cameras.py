@@ -104,3 +104,27 @@ def with_default_created_at(rows: DataFrame, now) -> DataFrame:
     # Built from the wall-clock text, so no time zone can shift it.
     text = now.isoformat(sep=" ") if hasattr(now, "isoformat") else str(now)
     return rows.withColumn("created_at", F.lit(text).cast("timestamp_ntz"))
+
+
+def catalog_history(cameras: DataFrame, offers: DataFrame) -> DataFrame:
+    """What each seeding run did with every offered id: inserted, kept as stored or quarantined.
+
+    ``cameras`` is the catalog before the first run. Stored rows never change, so an id's whole
+    story follows from the first run that made a valid offer for it; runs need not be replayed.
+    ``name`` and ``stream_url`` are the catalog's after the run, null if it lacks the id.
+    """
+    valid = F.size(offer_violations()) == 0
+    runs = distinct_offers(offers).groupBy("batch_id", "id").agg(
+        F.count("*").alias("offers"), F.count_if(~valid).alias("invalid_offers"),
+        F.min_by(F.when(valid, F.struct("name", "stream_url")), F.when(valid, F.col("seq"))).alias("offer"))
+    offered = runs.where("offer is not null").groupBy("id").agg(
+        F.min(F.struct("batch_id", "offer.name", "offer.stream_url")).alias("row"))
+    # A camera of the catalog was there before any run.
+    stored = cameras.select("id", F.struct(F.lit(None).cast("long").alias("batch_id"), "name", "stream_url").alias("row"))
+    entered = stored.union(offered).groupBy("id").agg(F.min("row").alias("row"))
+    since = F.col("row.batch_id")
+    present = F.col("row").isNotNull() & (since.isNull() | (since <= F.col("batch_id")))
+    effect = F.when(F.col("offer").isNull(), "quarantined").when(since == F.col("batch_id"), "inserted").otherwise("kept")
+    return runs.join(entered, "id", "left").select(
+        "batch_id", "id", effect.alias("effect"), "offers", "invalid_offers",
+        F.when(present, F.col("row.name")).alias("name"), F.when(present, F.col("row.stream_url")).alias("stream_url"))

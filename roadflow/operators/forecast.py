@@ -19,10 +19,16 @@ def _local_hour(hour_start, offset_hours: int):
     return F.pmod(F.floor((hour_start + 3600 * offset_hours) / 3600), F.lit(24)).cast("int")
 
 
-def speed_forecast(readings: DataFrame, horizon: int = 4, level_hours: int = 24,
+def speed_forecast(readings: DataFrame, now: float, horizon: int = 4, level_hours: int = 24,
                    damping: float = 0.5, offset_hours: int = 9) -> DataFrame:
-    """Forecast speed of every link for the ``horizon`` hours after its last reading."""
-    hourly = (timed(readings).withColumn("s", finite_speed()).filter(F.col("s").isNotNull())
+    """Forecast speed of every link for the ``horizon`` clock hours from ``now`` on.
+
+    Learns from readings before ``now`` only. A link that was silent for the last
+    ``level_hours`` hours gets its typical speeds.
+    """
+    start = int(now // 3600) * 3600
+    hourly = (timed(readings).where(F.col("timestamp") < F.lit(float(now))).withColumn("s", finite_speed())
+              .filter(F.col("s").isNotNull())
               .groupBy("link_id", (F.floor(F.col("timestamp") / 3600) * 3600).cast("bigint")
                        .alias("hour_start"))
               .agg(F.avg("s").alias("hour_mean")))
@@ -30,19 +36,16 @@ def speed_forecast(readings: DataFrame, horizon: int = 4, level_hours: int = 24,
     profile = hourly.groupBy("link_id", "hod").agg(F.avg("hour_mean").alias("profile_speed"))
     overall = hourly.groupBy("link_id").agg(
         F.avg("hour_mean").alias("overall_speed"),
-        F.max("hour_start").alias("last_hour"),
         F.count(F.lit(1)).alias("basis_hours"))
-    recent = (hourly.join(overall.select("link_id", "last_hour"), "link_id")
-              .filter(F.col("hour_start") > F.col("last_hour") - 3600 * level_hours)
+    recent = (hourly.filter(F.col("hour_start") >= start - 3600 * level_hours)
               .join(profile, ["link_id", "hod"])
               .groupBy("link_id")
               .agg(F.avg(F.col("hour_mean") - F.col("profile_speed")).alias("level")))
     steps = (overall.join(recent, "link_id", "left")
              .select("link_id", "overall_speed", "basis_hours",
                      F.coalesce(F.col("level"), F.lit(0.0)).alias("level"),
-                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-                     "last_hour")
-             .withColumn("hour_start", F.col("last_hour") + F.col("step") * 3600)
+                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+             .withColumn("hour_start", (F.lit(start) + (F.col("step") - 1) * 3600).cast("bigint"))
              .withColumn("hod", _local_hour(F.col("hour_start"), offset_hours)))
     out = steps.join(profile, ["link_id", "hod"], "left")
     base = F.coalesce(F.col("profile_speed"), F.col("overall_speed"))

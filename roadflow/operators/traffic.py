@@ -18,10 +18,6 @@ RECENT_MINUTES = (1, 60)
 RECENT_PAGE_LIMIT = 500
 HISTORY_LIMIT = 200
 
-# Pages whose end lies beyond this many rows are positioned by a distributed
-# sort instead of a bounded top-k.
-TOP_K_ROWS = 100_000
-
 
 def check_range(name: str, value: int, low: int, high: int | None = None) -> int:
     """Refuse a parameter outside [low, high], as the service does."""
@@ -48,55 +44,22 @@ def recent_order() -> list[Column]:
             F.col("travel_time").asc_nulls_first()]
 
 
-def paginate(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataFrame:
-    """Rows at positions skip+1 .. skip+limit of ``order``, with the position.
+def paginate(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows of ``order`` with their ``position``.
 
-    Small pages plan as a top-k (``TakeOrderedAndProject``): each partition
-    keeps its best skip+limit rows, so no global sort happens. Deep pages are
-    numbered by a distributed range sort instead (see ``number_sorted``).
-    """
-    cols = df.columns
-    end = skip + limit
-    if limit == 0:
-        return df.limit(0).select(F.lit(0).cast("bigint").alias("position"), *cols)
-    if end <= TOP_K_ROWS:
-        top = df.orderBy(*order).limit(end)
-        # The top-k result holds at most skip + limit rows; one task numbers it.
-        ranked = top.withColumn("position",
-                                F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return ranked.filter(F.col("position") > skip).select("position", *cols)
-    numbered = number_sorted(df, order)
-    return (numbered.filter((F.col("position") > skip) & (F.col("position") <= end))
-            .select("position", *cols))
-
-
-def number_sorted(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """All rows with their 1-based position under ``order``, without one task.
-
-    Rows are range-partitioned and sorted within partitions; each row's index
-    within its partition comes from ``monotonically_increasing_id`` (partition
-    index in the upper bits), and a prefix sum over the per-partition counts,
-    one row per partition and so safe to broadcast, turns it into a global
-    position. Range bounds come from a sample, and a second shuffle could
-    draw other bounds, so the numbered rows are checkpointed once (to the
-    shared checkpoint folder) and both uses read the same files.
+    Plans as a top-k (``TakeOrderedAndProject``): each partition keeps its best
+    ``limit`` rows, so no global sort happens; one task numbers the rest.
     """
-    from roadflow.sources.workspace import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    partitions = partitions or df.sparkSession.sparkContext.defaultParallelism
-    numbered = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_index", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_part").cast("bigint"), 33))
-                .checkpoint(eager=True))
-    # One row per range partition: a prefix sum over them is tiny.
-    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-               .withColumn("_offset", F.coalesce(before, F.lit(0)).cast("bigint")))
-    return (numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn("position", F.col("_offset") + F.col("_index") + 1)
-            .drop("_part", "_index", "_offset"))
+    top = df.orderBy(*order).limit(limit)
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return top.withColumn("position", position).select("position", *df.columns)
+
+
+def found(df: DataFrame, require_rows: bool, what: str) -> DataFrame:
+    """``df`` itself, or ``LookupError`` if rows are required and there are none."""
+    if require_rows and df.isEmpty():
+        raise LookupError(what)
+    return df
 
 
 def recent_filter(readings: DataFrame, now: float, minutes: int = 10) -> DataFrame:
@@ -112,16 +75,31 @@ def link_filter(readings: DataFrame, link_id: str) -> DataFrame:
 
 def recent_page(readings: DataFrame, now: float, minutes: int = 10,
                 skip: int = 0, limit: int = 100) -> DataFrame:
-    """One page of the newest readings of the last ``minutes`` minutes."""
+    """One page of the newest readings of the last ``minutes`` minutes.
+
+    Counts per second tell which seconds hold the page and how many rows come before
+    each. Only readings of those seconds are put in order, so a page far down costs no
+    more than the first one.
+    """
     check_range("skip", skip, 0)
     check_range("limit", limit, 0, RECENT_PAGE_LIMIT)
-    return paginate(recent_filter(readings, now, minutes), recent_order(), skip, limit)
+    recent = recent_filter(readings, now, minutes).withColumn(
+        "_second", F.when(F.isnan("timestamp"), F.lit(2**63 - 1)).otherwise(F.floor("timestamp")))
+    newer = F.sum("_rows").over(Window.orderBy(F.desc("_second")).rowsBetween(Window.unboundedPreceding, -1))
+    # One row per second of the window, so one task can add them up.
+    seconds = recent.groupBy("_second").agg(F.count("*").alias("_rows")).withColumn(
+        "_newer", F.coalesce(newer, F.lit(0))).where(
+        (F.col("_newer") < skip + limit) & (F.col("_newer") + F.col("_rows") > skip)).select("_second", "_newer")
+    place = F.row_number().over(Window.partitionBy("_second").orderBy(*recent_order()))
+    page = recent.join(seconds, "_second").withColumn("position", F.col("_newer") + place)
+    return page.where((F.col("position") > skip) & (F.col("position") <= skip + limit)).select(
+        "position", *readings.columns)
 
 
 def link_history(readings: DataFrame, link_id: str, limit: int = 50) -> DataFrame:
     """The newest ``limit`` readings of one link, newest first, positioned."""
     check_range("limit", limit, 0, HISTORY_LIMIT)
-    return paginate(link_filter(readings, link_id), history_order(), 0, limit)
+    return paginate(link_filter(readings, link_id), history_order(), limit)
 
 
 def first_per_link(df: DataFrame, order: list[Column], keep: int = 1,
@@ -170,37 +148,17 @@ def recent_latest_per_link(readings: DataFrame, now: float, minutes: int = 10,
             .filter(F.col("position") == F.col("_first")).drop("_first"))
 
 
-def link_stats(readings: DataFrame, scale: int | None = None) -> DataFrame:
+def link_stats(readings: DataFrame) -> DataFrame:
     """Per link: mean of the non-null speeds and the number of rows.
 
     A hash aggregate with map-side partial aggregation: each task ships one
     partial (sum, count) per link, so a busy link costs no more shuffle than a
-    quiet one. With ``scale`` the finite speeds are summed as decimals rounded
-    to ``scale`` places, an exact sum whose result does not depend on how the
-    rows are split over tasks; NaN and infinities keep their meaning.
+    quiet one.
     """
-    if scale is None:
-        mean = F.avg("avg_speed")
-    else:
-        mean = exact_mean(F.col("avg_speed"), scale)
-    return readings.groupBy("link_id").agg(mean.alias("avg_speed_mean"),
+    return readings.groupBy("link_id").agg(F.avg("avg_speed").alias("avg_speed_mean"),
                                            F.count(F.lit(1)).alias("count"))
 
 
-def exact_mean(x: Column, scale: int) -> Column:
-    """Mean of non-null doubles with an exact decimal sum of the finite ones."""
-    finite = F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x)
-    total = F.sum(finite.cast(f"decimal(38,{scale})"))
-    nans = F.count_if(F.isnan(x))
-    pos = F.count_if(x == float("inf"))
-    neg = F.count_if(x == float("-inf"))
-    return (F.when(F.count(x) == 0, F.lit(None).cast("double"))
-            .when((nans > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
-            .when(pos > 0, F.lit(float("inf")))
-            .when(neg > 0, F.lit(float("-inf")))
-            .otherwise(total.cast("double") / F.count(finite)))
-
-
 def recent_link_stats(readings: DataFrame, now: float, minutes: int = 10) -> DataFrame:
     """link_stats over the readings of the last ``minutes`` minutes only."""
     return link_stats(recent_filter(readings, now, minutes))
@@ -257,3 +215,33 @@ def result_counts(readings: DataFrame, now: float, link_id: str,
     return (counted("recent", recent_page(readings, now, minutes, skip, limit))
             .unionByName(counted("history", link_history(readings, link_id, history_limit)))
             .unionByName(counted("stats", link_stats(readings))))
+
+
+def endpoint_check(readings: DataFrame, link_ids: DataFrame, cameras: DataFrame, now: float, minutes: int = 10,
+                   limit: int = 100, history_limit: int = 50) -> DataFrame:
+    """What the service would answer to each request: ``ok``, ``not_found`` or ``error``.
+
+    Requests are the recent page, the statistics, the camera list, and the history of every
+    id in ``link_ids`` (column ``link_id``), all answered in one plan. An answer is an error
+    if a row of it lacks a value that the service must fill.
+    """
+    def answer(rows: DataFrame, filled: list[str], *by: str) -> DataFrame:
+        lacks = F.lit(False)
+        for column in filled:
+            lacks = lacks | F.col(column).isNull()
+        return rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.bool_or(lacks).alias("lacks"))
+
+    def request(name: str, rows: DataFrame, filled: list[str]) -> DataFrame:
+        return answer(rows, filled).select(F.lit(name).alias("endpoint"), F.lit("").alias("argument"), "row_count", "lacks")
+
+    measures = ["avg_speed", "travel_time", "timestamp"]
+    asked = link_ids.select("link_id").distinct()
+    history = link_history_all(readings.join(asked, "link_id", "left_semi"), history_limit)
+    histories = asked.join(answer(history, measures, "link_id"), "link_id", "left").select(
+        F.lit("history").alias("endpoint"), F.col("link_id").alias("argument"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"), "lacks")
+    answers = histories.union(request("recent", recent_page(readings, now, minutes, 0, limit), measures)).union(
+        request("stats", link_stats(readings), ["avg_speed_mean"])).union(request("cameras", cameras, []))
+    none = F.col("endpoint").isin("history", "cameras") & (F.col("row_count") == 0)
+    status = F.when(F.col("lacks"), "error").when(none, "not_found").otherwise("ok")
+    return answers.select("endpoint", "argument", status.alias("status"), "row_count")

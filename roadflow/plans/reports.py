@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import analytics as ops
-from roadflow.operators import forecast, links
+from roadflow.operators import forecast, links, patterns
 from roadflow.plans import defaults
-from roadflow.sources import tables
+from roadflow.sources import tables, workspace
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +65,27 @@ def sample_readings(spark: SparkSession, tables_dir: str, fraction: float = 0.01
     return ops.sample_readings(_readings(spark, tables_dir), fraction, seed)
 
 
-def speed_forecast(spark: SparkSession, tables_dir: str, horizon: int = 4) -> DataFrame:
-    return forecast.speed_forecast(_readings(spark, tables_dir), horizon,
+def speed_forecast(spark: SparkSession, tables_dir: str, now: float = defaults.AS_OF, horizon: int = 4) -> DataFrame:
+    return forecast.speed_forecast(_readings(spark, tables_dir), now, horizon,
                                    offset_hours=defaults.LOCAL_OFFSET_HOURS)
 
 
+def link_pattern_groups(spark: SparkSession, tables_dir: str, k: int = 4,
+                        offset_hours: int = defaults.LOCAL_OFFSET_HOURS) -> DataFrame:
+    workspace.ensure_checkpoint_dir(spark)
+    return patterns.link_pattern_groups(_readings(spark, tables_dir), k, offset_hours)
+
+
+def network_congestion(spark: SparkSession, tables_dir: str,
+                       offset_hours: int = defaults.LOCAL_OFFSET_HOURS) -> DataFrame:
+    return ops.network_congestion(_readings(spark, tables_dir), offset_hours)
+
+
+def link_speed_percentile_hourly(spark: SparkSession, tables_dir: str,
+                                 offset_hours: int = defaults.LOCAL_OFFSET_HOURS) -> DataFrame:
+    return ops.link_speed_percentile_hourly(_readings(spark, tables_dir), offset_hours)
+
+
 def link_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link ids of the list; a missing list is an error."""
     return links.link_list_scan(tables.link_lines(spark, tables_dir))

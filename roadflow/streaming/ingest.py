@@ -179,7 +179,7 @@ def stream_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | No
     records = tables.stream_table(spark, tables_dir, "reading_messages", files_per_trigger)
     sinks.run_available(_started(
         records.writeStream.foreachBatch(lambda batch, _: summaries.merge_latest(
-            latest, messages.accepted(messages.decoded(batch)))), f"{out_dir}/_checkpoints/latest", True, None))
+            latest, messages.accepted(messages.decoded(messages.distinct_records(batch))))), f"{out_dir}/_checkpoints/latest", True, None))
     return latest.read().select(*schemas.READING_COLUMNS)
 
 

@@ -149,19 +149,3 @@ def test_link_lines(spark):
                                    ("　1000000002　",)], schemas.LINK_LINES)
     got = [r.link_id for r in links.link_list_scan(lines).collect()]
     assert got == ["1000000001", "1000000001", "1000000002"]
-
-
-def test_exact_mean_matches_plain_mean(spark, sf001):
-    from roadflow.sources import tables
-    readings = tables.readings(spark, sf001)
-    plain = {r.link_id: r.avg_speed_mean for r in traffic.link_stats(readings).collect()}
-    exact = {r.link_id: r.avg_speed_mean for r in traffic.link_stats(readings, scale=6).collect()}
-    assert plain.keys() == exact.keys()
-    for k, v in plain.items():
-        w = exact[k]
-        if v is None or w is None:
-            assert v is w
-        elif math.isnan(v) or math.isinf(v):
-            assert (math.isnan(v) and math.isnan(w)) or v == w
-        else:
-            assert math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-6)

@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 
 from roadflow.plans import reports
+from tests.compare import rows_of
 
 
 def speeds_by_link(tables_dir):
@@ -54,6 +56,49 @@ def test_sample_readings_is_reproducible(spark, sf001):
     assert abs(len(a) - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
 
 
+def test_the_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    found = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(rows_of(reports.sample_readings(spark, sf001, 0.05, 7).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and found[0]
+
+
+def test_hourly_percentiles(spark, sf001):
+    _, finite = speeds_by_link(sf001)
+    finite = finite[finite.timestamp.notna()]
+    hour = ((finite.timestamp + 9 * 3600) // 3600 % 24).astype(int)
+    groups = {key: sorted(g.avg_speed) for key, g in finite.groupby([finite.link_id, hour])}
+    rows = reports.link_speed_percentile_hourly(spark, sf001).collect()
+    assert {(r.link_id, r.hour_of_day): r.speeds for r in rows} == {key: len(g) for key, g in groups.items()}
+    for r in rows:
+        values = groups[r.link_id, r.hour_of_day]
+        for q, v in ((0.5, r.p50), (0.85, r.p85)):
+            rank, slack = math.ceil(q * len(values)), math.ceil(0.01 * len(values))
+            assert v in values[max(rank - 1 - slack, 0):rank + slack]
+
+
+def test_link_groups_keep_links_near_their_own_centre(spark, sf001):
+    df, finite = speeds_by_link(sf001)
+    finite = finite[(finite.avg_speed > 0) & finite.timestamp.notna()]
+    hour = ((finite.timestamp + 9 * 3600) // 3600 % 24).astype(int)
+    table = finite.groupby([finite.link_id, hour]).avg_speed.mean().unstack().dropna()
+    profiles = {link: row / row.mean() for link, row in zip(table.index, table.to_numpy(), strict=True)}
+    for k in (4, 1, 200):
+        rows = reports.link_pattern_groups(spark, sf001, k).collect()
+        assert {r.link_id for r in rows} == set(profiles)
+        groups = sorted({r.group_id for r in rows})
+        assert groups == list(range(min(k, len(profiles)))) or k > len(profiles)
+        centres = {g: np.mean([profiles[r.link_id] for r in rows if r.group_id == g], 0) for g in groups}
+        nearer = 0
+        for r in rows:
+            own = np.linalg.norm(profiles[r.link_id] - centres[r.group_id])
+            assert abs(own - r.distance) < 1e-6
+            nearer += min(np.linalg.norm(profiles[r.link_id] - c) for c in centres.values()) < own - 1e-6
+        assert nearer <= len(rows) // 100
+
+
 def test_speed_forecast_shape(spark, sf001):
     rows = reports.speed_forecast(spark, sf001, horizon=3).collect()
     links = {r.link_id for r in rows}

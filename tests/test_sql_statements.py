@@ -40,6 +40,7 @@ JOBS = {
     "link_outage_summary": reports.link_outage_summary,
     "speed_drop_events": reports.speed_drop_events,
     "congestion_anomalies": reports.congestion_anomalies,
+    "network_congestion": reports.network_congestion,
     "link_list_scan": reports.link_list_scan,
     "unpolled_links": reports.unpolled_links,
     "request_urls": links.request_urls,
