@@ -98,7 +98,11 @@ class ShingleOrder:
 
 
 def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspace) -> DataFrame:
-    """``token, name, n``: the first shingles of each class that another row has there as well."""
+    """``token, name, n, lead``: the first shingles of each class that another row has there as well.
+
+    ``lead`` is 1 in the first quarter and 2 where a text that is no longer than the other one
+    must share a shingle already (about the first seventh), else 0.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(order)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +112,21 @@ def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspa
                 _, first = np.unique(name, return_index=True)  # equal sets once per slice
                 size = np.diff(starts)[first]
                 # Linked sets share one of the first quarter, and one more for each further shingle.
-                width = np.where(size > 0, size - -(-PERCENT * size // 100) + 1 + size // EXTRA, 0)
+                quarter = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
+                width = quarter + size // EXTRA
                 ends = np.cumsum(width)
-                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[:-1][first] - (ends - width), width)
-                yield pa.record_batch([number[at], np.repeat(name[first], width),
-                                       np.repeat(size, width).astype(np.int32)], ["token", "name", "n"])
+                place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - width, width)
+                at = place + np.repeat(starts[:-1][first], width)
+                seventh = size - -(-2 * PERCENT * size // (100 + PERCENT)) + 1
+                lead = (place < np.repeat(quarter, width)).astype(np.int32) + (place < np.repeat(seventh, width))
+                yield pa.record_batch([number[at], np.repeat(name[first], width), np.repeat(size, width).astype(np.int32),
+                                       lead], ["token", "name", "n", "lead"])
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, twice in with_repeats(batches, "token"):
             yield batch.filter(pa.array(twice))
 
-    kind = "token long, name long, n int"
+    kind = "token long, name long, n int, lead int"
     rows = texts.select("text").mapInArrow(prefixes, kind).repartition("token")
     return work.store(rows.sortWithinPartitions("token").mapInArrow(kept, kind).distinct(), "prefixes")
 
@@ -126,16 +134,19 @@ def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspa
 def _blocks(prefixes: DataFrame, work: tables.Workspace) -> DataFrame:
     """``probe, name, n``: each shared shingle's classes, under the least class that has it.
 
-    Two classes that may link meet in at least one block. A class that shares fewer
-    of its first shingles than any linked one must is in none.
+    Two classes that may link meet in at least one block: a shingle of the longer
+    one's first quarter is in the first seventh of the other. Further shingles form no
+    block. A class that shares fewer of its first shingles than any linked one must is
+    in none either.
     """
     least = prefixes.groupBy("token").agg(F.min("name").alias("least"), F.max("name").alias("last"))
     shared = work.store(prefixes.join(least.where("least < last").select("token"), "token"), "shared")
     needed = F.floor(F.floor(F.col("n") * PERCENT / 100) / EXTRA) + 1
     able = shared.groupBy("name", "n").count().where(F.col("count") >= needed).select("name")
-    shared = work.store(shared.join(able, "name"), "able")
-    least = shared.groupBy("token").agg(F.min("name").alias("probe"), F.max("name").alias("last"))
-    return work.store(shared.join(least.where("probe < last"), "token").select(
+    shared = work.store(shared.where("lead > 0").join(able, "name"), "able")
+    least = shared.groupBy("token").agg(
+        F.min("name").alias("probe"), F.max("name").alias("last"), F.max("lead").alias("most"))
+    return work.store(shared.join(least.where("probe < last and most = 2"), "token").select(
         "probe", "name", "n").distinct(), "blocks")
 
 

@@ -63,7 +63,8 @@ class ToxicityModel:
                 weights = weights - rate * (mean / (1 - 0.9 ** step)) / (
                     np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         self.weights = weights
-        self.weights[-1] -= self._border(p @ weights, u @ weights)
+        if len(self.words):  # without a telling word the score stays at the known share
+            self.weights[-1] -= self._border(p @ weights, u @ weights)
 
     def _border(self, toxic: np.ndarray, mixed: np.ndarray) -> float:
         """The score that splits toxic from clean texts with the fewest errors by the known share."""
@@ -74,7 +75,7 @@ class ToxicityModel:
         return float(values[best] + values[max(best - 1, 0)]) / 2
 
     def _choose_words(self, toxic: list[np.ndarray], unlabelled: list[np.ndarray],
-                      most: int = 2_000, least_z: float = 6.0) -> None:
+                      most: int = 2_000, least_z: float = 5.0) -> None:
         a = np.bincount(np.concatenate(toxic), minlength=BUCKETS)
         b = np.bincount(np.concatenate(unlabelled), minlength=BUCKETS)
         rate = (a + b + 1) / (len(toxic) + len(unlabelled) + 2)

@@ -161,7 +161,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark asks so where there are no archives
+            return
         kinds = [pa.string()] * len(HEADERS) + [pa.int64(), pa.binary()]
         rows, size = [], 0
         with Folder(self.folder).open(partition.value) as file:

@@ -244,9 +244,39 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001):
     languages = language_id.document_languages(spark, sf001).where("held_out").join(
         tables.read(spark, sf001, "documents").select("doc_id", "lang"), "doc_id")
     assert languages.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    scored = toxicity.scored_documents(spark, sf001).join(tables.read(spark, sf001, "labels"), "doc_id")
-    means = dict(scored.groupBy("toxic").agg(F.avg("score")).collect())
-    assert means[1] > means[0] + 0.3
+    scored = toxicity.scored_documents(spark, sf001).where("held_out").join(tables.read(spark, sf001, "labels"), "doc_id")
+    found = {r.toxic: r for r in scored.groupBy("toxic").agg(F.avg("score").alias("mean"), F.avg("predicted").alias("marked")).collect()}
+    assert found[1]["mean"] > found[0]["mean"] + 0.2 and found[0]["marked"] < 0.02
+
+
+def test_few_or_no_toxic_labels_leave_clean_texts_alone(spark):
+    """Made-up texts: nothing tells the one or two labelled ones from the others."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices([f"word{k}" for k in range(600)], k=50))) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for toxic in ([], [3], [3, 4]):
+        labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(20)], "doc_id long, toxic int")
+        scored = toxicity.score(documents, toxicity.train(documents, labels)).where("predicted = 1").collect()
+        assert {r.doc_id for r in scored} <= set(toxic)
+
+
+def test_texts_from_one_template_are_no_duplicates(spark):
+    """Made-up texts that share nearly three quarters of their shingles, beside two real copies."""
+    template = [f"t{i}" for i in range(740)]
+    rows = [(i, " ".join(template + [f"u{i}x{k}" for k in range(125)])) for i in range(60)]
+    rows += [(100, rows[0][1] + " end"), (101, rows[1][1].replace("t5 ", "T5  "))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = ngram_join.near_duplicates(df, tables.Workspace(spark, "test")).where("doc_id != component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(100, 0), (101, 1)]
+
+
+def test_no_pages_make_empty_archives(spark):
+    warc.register(spark)
+    work = tables.Workspace(spark, "test")
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.with_revisits(none, work).write.format("warc").mode("append").save(work.path + "/none")
+    assert spark.read.format("warc").load(work.path + "/none").count() == 0
+    assert url_filters.judge_urls(none).count() == 0
 
 
 def test_empty_tables(spark):
