@@ -65,10 +65,15 @@ def _as_int(v: Column) -> Column:
     return F.when(_kind(v).isin(*_INTEGRAL), F.try_variant_get(v, "$", "int"))
 
 
-def _as_id(v: Column) -> Column:
+def _as_id(v: Column, text: Column) -> Column:
+    """A string, or a number as it is spelt in the message (``1.50`` stays ``1.50``)."""
     kind = _kind(v)
     numeric = kind.isin(*_INTEGRAL) | kind.isin(*_FLOATING) | kind.startswith("DECIMAL")
-    return F.when((kind == "STRING") | numeric, F.try_variant_get(v, "$", "string"))
+    value = F.try_variant_get(v, "$", "string")
+    # Of all numbers given for such a name the one with the parsed value, should others be nested.
+    spelt = F.regexp_extract_all(text, F.lit(r'"link_id"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    own = F.filter(spelt, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.when(kind == "STRING", value).when(numeric, F.coalesce(F.get(own, F.size(own) - 1), value))
 
 
 def parse_value(value: Column) -> Column:
@@ -99,7 +104,7 @@ def reading_of(parsed: Column, text: Column) -> Column:
     decodable = F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
     return F.struct(
         decodable.alias("decodable"),
-        _as_id(parsed["link_id"]).alias("link_id"),
+        _as_id(parsed["link_id"], text).alias("link_id"),
         _as_double(parsed["avg_speed"], text, "avg_speed").alias("avg_speed"),
         _as_int(parsed["travel_time"]).alias("travel_time"),
         _finite(_as_double(parsed["timestamp"], text, "timestamp")).alias("timestamp"))

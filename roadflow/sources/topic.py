@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import TOPIC_RECORDS
+from roadflow.sources import store
 
 READINGS_TOPIC = "link-speed-live"
 
@@ -39,6 +40,13 @@ def publish(values: DataFrame, topic: str, partitions: int,
 
 
 def write_folder(records: DataFrame, path: str) -> None:
+    """Append records to a topic folder; offsets go on from those already there."""
+    spark = records.sparkSession
+    if store.exists(spark, path):
+        # One row per topic partition, so small enough to send to every task.
+        ends = read_folder(spark, path).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
+        records = records.join(F.broadcast(ends), ["topic", "partition"], "left").withColumn(
+            "offset", F.col("offset") + F.coalesce("_end", F.lit(0)))
     records.select(*TOPIC_RECORDS.fieldNames()).write.mode("append").parquet(path)
 
 

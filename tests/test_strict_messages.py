@@ -3,7 +3,8 @@
 import pytest
 
 from roadflow.functions.json import with_decoded
-from roadflow.sources import store
+from roadflow.operators import messages
+from roadflow.sources import store, topic
 from roadflow.sources.http import urllib_transport
 
 GOOD = b'{"link_id":"a","avg_speed":1.5,"travel_time":3,"timestamp":5}'
@@ -17,6 +18,22 @@ def test_only_one_json_object_decodes(spark, value):
     assert [r.d.decodable for r in with_decoded(rows, "value", "d").collect()] == [True, False]
 
 
+@pytest.mark.parametrize("number", ["1.50", "007e1", "-0.0", "12345678901234567890123", "1E5", "7"])
+def test_numbers_as_ids_keep_their_spelling(spark, number):
+    value = GOOD.replace(b'"a"', number.encode())
+    [row] = with_decoded(spark.createDataFrame([(value,)], "value binary"), "value", "d").collect()
+    assert row.d.link_id == (None if number.startswith("00") else number)
+
+
+def test_offsets_go_on_with_a_second_write(spark, tmp_path):
+    for _ in range(3):
+        values = spark.createDataFrame([(str(i), GOOD) for i in range(40)], "key string, value binary")
+        topic.write_folder(topic.publish(values, "t", 3, ["key"], ["key"]), str(tmp_path / "topic"))
+    records = topic.read_folder(spark, str(tmp_path / "topic"))
+    assert [(r.missing_offsets, r.min_offset) for r in messages.offset_gaps(records).collect()] == [(0, 0)] * 3
+    assert records.select("partition", "offset").distinct().count() == 120
+
+
 def test_bare_tokens_are_no_timestamps(spark):
     rows = spark.createDataFrame([(GOOD.replace(b"5}", t + b"}"),) for t in (b"NaN", b"Infinity")], "value binary")
     assert [r.d.timestamp for r in with_decoded(rows, "value", "d").collect()] == [None, None]
