@@ -39,6 +39,8 @@ SLOT_BITS = 22
 EXTRA = 8
 #: Classes that a task compares with as many others of a block.
 PART = 512
+#: Text bytes that a task turns into shingles at a time.
+SLICE_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +73,7 @@ class ShingleOrder:
         def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(1 << SLOT_BITS, np.int32)
             for batch in batches:
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", SLICE_BYTES):
                     _, found = shingle_sets(part.column("text"))
                     slot, times = np.unique(found >> np.uint64(64 - SLOT_BITS), return_counts=True)
                     total[slot.astype(np.int64)] += times.astype(np.int32)
@@ -107,7 +109,7 @@ def _shared_prefixes(texts: DataFrame, order: ShingleOrder, work: tables.Workspa
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 starts, number, name = shared.value.sets(part.column("text"))
                 _, first = np.unique(name, return_index=True)  # equal sets once per slice
                 size = np.diff(starts)[first]
@@ -267,7 +269,7 @@ def _named_sets(texts: DataFrame, order: ShingleOrder, wanted: HashFilter) -> Da
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, wanted = shared.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 starts, number, name = order.sets(part.column("text"))
                 first = np.zeros(len(name), bool)
                 first[np.unique(name, return_index=True)[1]] = True

@@ -28,6 +28,8 @@ TOP = 2000
 #: A phrase goes if a longer one holds it in this share of its occurrences.
 ABSORBED_PERCENT = 50
 NO_LANGUAGE = "und"
+#: Text bytes that a task counts at a time.
+SLICE_BYTES = 2 << 20
 
 #: Each byte of a text: 0 in a word, 1 between words, 2 between pieces.
 _KIND = np.zeros(256, np.uint8)
@@ -74,7 +76,7 @@ def _counts(texts: DataFrame, n: int, frequent: HashFilter | None) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", SLICE_BYTES):
                 words, piece = split_pieces(part.column("text"))
                 langs = part.column("lang").dictionary_encode()
                 lang = np.repeat(langs.indices.to_numpy(), words.counts).astype(np.int64)
