@@ -8,7 +8,7 @@ whole to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators import sequence
@@ -196,6 +196,36 @@ def network_congestion(readings: DataFrame, offset_hours: int = 9) -> DataFrame:
         F.count("*").alias("links"), F.avg(F.col("speed") / F.col("free_flow")).alias("speed_index"))
 
 
+def regular_speed_series(readings: DataFrame, start: int, end: int, max_gap: int = 6 * 3600) -> DataFrame:
+    """One speed per link and clock hour from ``start`` up to ``end``, bridging short outages.
+
+    Hours with readings are ``measured``. Those between two measured ones at most ``max_gap``
+    seconds apart lie on a straight line between them; others are ``missing``. Each measured
+    hour fills the gap up to the next one, so links and hours are never multiplied out.
+    """
+    if start % 3600 or end % 3600 or start >= end:
+        raise ValueError(f"start and end must be whole hours in order, got {start} and {end}")
+    at, speed = F.col("timestamp"), F.col("avg_speed")
+    fine = readings.where((at >= start) & (at < end) & (speed > 0) & (speed < float("inf")))
+    hours = fine.groupBy("link_id", (F.floor(at / 3600) * 3600).cast("long").alias("hour")).agg(
+        F.count("*").alias("n"), F.avg("avg_speed").alias("speed"))
+    link = Window.partitionBy("link_id").orderBy("hour")  # at most as many rows as there are hours
+    hours = hours.withColumns({"next": F.lead("hour").over(link), "to": F.lead("speed").over(link),
+                               "first": F.lag("hour").over(link).isNull()})
+    begin = F.when(F.col("first"), F.lit(start).cast("long")).otherwise(F.col("hour"))
+    until = F.coalesce("next", F.lit(end).cast("long")) - 3600
+    filled = hours.withColumn("hour_start", F.explode(F.sequence(begin, until, F.lit(3600).cast("long"))))
+    measured = F.col("hour_start") == F.col("hour")
+    bridged = (F.col("hour_start") > F.col("hour")) & (F.col("next") - F.col("hour") <= max_gap)
+    share = (F.col("hour_start") - F.col("hour")) / (F.col("next") - F.col("hour"))
+    line = F.col("speed") + (F.col("to") - F.col("speed")) * share
+    between = F.least(F.greatest(line, F.least("speed", "to")), F.greatest("speed", "to"))
+    return filled.select(
+        "link_id", "hour_start", F.when(measured, F.col("n")).otherwise(0).alias("readings"),
+        F.when(measured, "measured").when(bridged, "interpolated").otherwise("missing").alias("source"),
+        F.when(measured, F.col("speed")).when(bridged, between).alias("speed"))
+
+
 def approx_heavy_links(readings: DataFrame, support: float = 0.05) -> DataFrame:
     """Links holding at least ``support`` of all readings, with their counts.
 

@@ -20,3 +20,7 @@ SEED_RUN_AT = _dt.datetime(2026, 3, 1, 0, 0, 0)
 LOCAL_OFFSET_HOURS = 9
 # Seed of the reproducible reading sample.
 SAMPLE_SEED = 42
+# First and last second of the collection window, as whole hours.
+COLLECTED = (1772323200, AS_OF)
+# Days that forecasts are tried on: the second week of the window.
+BACKTEST_DAYS = (_dt.date(2026, 3, 8), _dt.date(2026, 3, 14))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import analytics as ops
@@ -70,6 +72,17 @@ def speed_forecast(spark: SparkSession, tables_dir: str, now: float = defaults.A
                                    offset_hours=defaults.LOCAL_OFFSET_HOURS)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, first_day: dt.date = defaults.BACKTEST_DAYS[0],
+                      last_day: dt.date = defaults.BACKTEST_DAYS[1]) -> DataFrame:
+    workspace.ensure_checkpoint_dir(spark)
+    return forecast.forecast_backtest(_readings(spark, tables_dir), first_day, last_day, defaults.LOCAL_OFFSET_HOURS)
+
+
+def regular_speed_series(spark: SparkSession, tables_dir: str, start: int = defaults.COLLECTED[0],
+                         end: int = defaults.COLLECTED[1], max_gap: int = 6 * 3600) -> DataFrame:
+    return ops.regular_speed_series(_readings(spark, tables_dir), start, end, max_gap)
+
+
 def link_pattern_groups(spark: SparkSession, tables_dir: str, k: int = 4,
                         offset_hours: int = defaults.LOCAL_OFFSET_HOURS) -> DataFrame:
     workspace.ensure_checkpoint_dir(spark)
