@@ -31,6 +31,7 @@ def bits(x):
 
 @SETTINGS
 @given(rows=readings)
+@example(rows=[(None, math.inf, None, math.inf), ("1", math.nan, 1, math.nan)])
 @example(rows=[("z", -0.0, 0, -0.0), ("z", 5e-324, -2**31, -1.7976931348623157e308)])
 def test_json_round_trip_is_exact(spark, rows):
     df = spark.createDataFrame(rows, schemas.READINGS)
@@ -42,7 +43,9 @@ def test_json_round_trip_is_exact(spark, rows):
         assert r.d.link_id == r.link_id
         assert r.d.travel_time == r.travel_time
         assert bits(r.d.avg_speed) == bits(r.avg_speed)
-        assert bits(r.d.timestamp) == bits(r.timestamp)
+        # NaN and Infinity are bare tokens, which are speeds but no times.
+        finite = r.timestamp is not None and math.isfinite(r.timestamp)
+        assert bits(r.d.timestamp) == (bits(r.timestamp) if finite else None)
 
 
 stamps = st.floats(min_value=1.7735e9, max_value=1.7736e9)
