@@ -93,7 +93,7 @@ def recent_page(readings: DataFrame, now: float, minutes: int = 10,
     place = F.row_number().over(Window.partitionBy("_second").orderBy(*recent_order()))
     page = recent.join(seconds, "_second").withColumn("position", F.col("_newer") + place)
     return page.where((F.col("position") > skip) & (F.col("position") <= skip + limit)).select(
-        "position", *readings.columns)
+        "position", *readings.columns).orderBy("position").limit(limit)
 
 
 def link_history(readings: DataFrame, link_id: str, limit: int = 50) -> DataFrame:
