@@ -10,7 +10,7 @@ is the one stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.json import with_decoded
@@ -144,3 +144,34 @@ def lag_by_hour(accepted_records: DataFrame, lag_limit: float = 600) -> DataFram
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("lag_seconds") > lag_limit).alias("late"),
                  F.max("lag_seconds").alias("max_lag_seconds")))
+
+
+def newest_by_hour(accepted_records: DataFrame) -> DataFrame:
+    """Per link and broker hour (counted since 1970): the newest reading time that arrived in it."""
+    hour = F.floor(F.unix_micros("record_time") / 3_600_000_000)
+    return accepted_records.groupBy("link_id", hour.alias("hour")).agg(F.max("timestamp").alias("newest"))
+
+
+def live_coverage(newest: DataFrame, minutes: int = 10) -> DataFrame:
+    """For each broker hour, how many links had a recent reading at its end, by what had arrived until then.
+
+    ``newest`` comes from ``newest_by_hour``. A link counts in every hour from its first
+    record on, with its newest reading so far; hours without any record are left out. So the
+    work grows with links times hours, not with records.
+    """
+    if not 1 <= minutes <= 60:
+        raise ValueError(f"minutes must be from 1 to 60, got {minutes}")
+    # One row per hour of the topic's life, small enough for one task.
+    hours = newest.select("hour").distinct().select(
+        "hour", F.row_number().over(Window.orderBy("hour")).alias("place"), F.count("*").over(Window.partitionBy()).alias("hours"))
+    link = Window.partitionBy("link_id").orderBy("place")
+    until = F.coalesce(F.lead("place").over(link) - 1, F.col("hours"))
+    known = newest.join(hours, "hour").select(
+        F.max("newest").over(link.rowsBetween(Window.unboundedPreceding, 0)).alias("newest"),
+        F.sequence(F.col("place").cast("long"), until.cast("long")).alias("places")).select(
+        "newest", F.explode("places").alias("place"))
+    hour_end = (F.col("hour") + 1) * 3600
+    aged = known.join(hours, "place").select(hour_end.alias("hour_end"), (hour_end - F.col("newest")).alias("age"))
+    return aged.groupBy("hour_end").agg(
+        F.count("*").alias("known_links"), F.count_if(F.col("age") <= 60 * minutes).alias("live_links"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY age)").alias("median_age"))

@@ -44,6 +44,15 @@ def lag_monitor(spark: SparkSession, tables_dir: str, lag_limit: float = 600) ->
     return ops.lag_by_hour(ops.accepted(decoded), lag_limit)
 
 
+def live_coverage_hourly(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
+    """Per broker hour: links known and live at its end, and the median age of their newest readings."""
+    # Written once, since the records would be decoded anew for each of its uses.
+    path = f"{workspace.new_run_dir(spark, 'coverage')}/newest"
+    newest = ops.newest_by_hour(ops.accepted(ops.decoded(ops.distinct_records(_records(spark, tables_dir)))))
+    newest.write.parquet(path)
+    return ops.live_coverage(spark.read.schema(newest.schema).parquet(path), minutes)
+
+
 RECORD_DATE = "record_date"
 QUARANTINE = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
