@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow import schemas
-from roadflow.operators import quality
+from roadflow.operators import quality, sizes
 from roadflow.sources import store, tables, workspace
 from roadflow.sources.versions import VersionedTable, joined
 
@@ -37,15 +37,16 @@ def table_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     The table in ``out_dir`` is replaced whole: its readers see the rows of one run or of
     the next. Range partitioning on (day, link, time) spreads a busy link over several
-    tasks and brings equal rows together, so de-duplication needs no shuffle of its own.
+    tasks and brings equal rows together, so neither de-duplication nor the write needs a
+    shuffle of its own. The number of ranges follows that of the rows.
     """
     table = store.readings_table(spark, tables.table_path(out_dir or workspace.new_run_dir(spark, "compaction"),
                                                           "traffic_data"))
     stored = tables.stored_readings(spark, tables_dir)
     row = [*schemas.READING_COLUMNS, store.EVENT_DATE]
-    distinct = stored.repartitionByRange(store.EVENT_DATE, *schemas.READINGS_KEY).groupBy(*row).agg(
-        F.min(F.struct(*store.RECORD_ORDER)).alias("place"))
-    table.replace(distinct.select(*row, "place.*"), *schemas.READINGS_KEY)
+    ranges = stored.repartitionByRange(sizes.tasks_for(stored), store.EVENT_DATE, *schemas.READINGS_KEY)
+    distinct = ranges.groupBy(*row).agg(F.min(F.struct(*store.RECORD_ORDER)).alias("place"))
+    table.replace(distinct.select(*row, "place.*"), *schemas.READINGS_KEY, dealt=True)
     return table.read().select(*row)
 
 

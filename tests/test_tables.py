@@ -1,11 +1,12 @@
 """Declared schemas, constraint modes, table creation and compaction."""
 
+import datetime
 import math
 
 import pytest
 from pyspark.errors import PySparkException
 
-from roadflow.operators import quality
+from roadflow.operators import quality, sizes
 from roadflow.plans import quality as quality_jobs
 from roadflow.plans import tables as table_jobs
 from roadflow.plans import traffic
@@ -81,6 +82,16 @@ def test_compaction_replaces_the_whole_table(spark, tmp_path):
     assert tables.readings(spark, out, since=2 * 86400).count() == 0
 
 
+def test_compaction_writes_a_busy_day_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 100)
+    rows = [(f"link{i % 7}", float(i % 3), None, float(i // 2)) for i in range(1000)] * 2
+    spark.createDataFrame(rows, READINGS).write.parquet(f"{tmp_path}/in/traffic_data.parquet")
+    found = table_jobs.table_compaction(spark, f"{tmp_path}/in", str(tmp_path / "out"))
+    assert sorted(tuple(r)[:4] for r in found.drop("travel_time").collect()) == sorted(
+        (r[0], r[1], r[3], datetime.date(1970, 1, 1)) for r in set(rows))
+    assert len(found.inputFiles()) >= 15
+
+
 def repaired(rows):
     """Rows that stay and rows that go, by a plain loop over keys."""
     def place(r):
