@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.sizes import tasks_for
 from roadflow.operators.traffic import link_stats
 from roadflow.schemas import MAX_ID_CHARS, READING_COLUMNS
 
@@ -81,11 +82,21 @@ def refused(readings: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def check_primary_key(readings: DataFrame) -> DataFrame:
-    """Keys stored more than once; distinct_rows 1 means pure repeats."""
-    return (readings.filter(F.col("link_id").isNotNull() & F.col("timestamp").isNotNull())
-            .groupBy("link_id", "timestamp")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(F.struct("avg_speed", "travel_time")).alias("distinct_rows"))
+    """Keys stored more than once; distinct_rows 1 means pure repeats.
+
+    Nearly all keys occur once, so a task that groups rows holds nearly all it gets: rows
+    are dealt out before they are grouped, to a number of tasks that follows theirs. The
+    first round also deals by where a row was read, so that no task gets all rows of a key
+    that very many share.
+    """
+    keys, tasks = ["link_id", "timestamp"], tasks_for(readings)
+    rows = readings.filter(F.col("link_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *READING_COLUMNS, F.spark_partition_id().alias("source"))
+    repeats = rows.repartition(tasks, *keys, "source").groupBy(*READING_COLUMNS, "source").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return (repeats.repartition(tasks, *keys)
+            .groupBy(*READING_COLUMNS).agg(F.sum("copies").alias("copies"))
+            .groupBy(*keys).agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("row_count") >= 2))
 
 

@@ -92,6 +92,16 @@ def test_compaction_writes_a_busy_day_in_many_tasks(spark, tmp_path, monkeypatch
     assert len(found.inputFiles()) >= 15
 
 
+def test_key_check_deals_rows_to_many_tasks(spark, monkeypatch):
+    """Also with a key that most rows share, and with values that differ in their bits only."""
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 100)
+    rows = [(f"link{i}", 1.0, 1, 5.0) for i in range(500)] + [("busy", float(i % 3), None, 5.0) for i in range(1500)]
+    rows += [("odd", math.nan, None, 0.0), ("odd", math.nan, None, -0.0), ("odd", None, None, 0.0), (None, 1.0, 1, 5.0)]
+    found = quality.check_primary_key(spark.createDataFrame(rows, READINGS))
+    assert found.rdd.getNumPartitions() >= 20
+    assert sorted(tuple(r) for r in found.collect()) == [("busy", 5.0, 1500, 3), ("odd", 0.0, 3, 2)]
+
+
 def repaired(rows):
     """Rows that stay and rows that go, by a plain loop over keys."""
     def place(r):
