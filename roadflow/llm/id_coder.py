@@ -15,9 +15,11 @@ import numpy as np
 
 BLOCK = 2048
 TOTAL = 16  # log2 of the sum of all chances
-SLOTS = 4096
+SLOTS = 4096  # a power of two
 #: A block's words: at most two chances of 16 bits per id, and the coder's end.
 MOST_WORDS = 2 * BLOCK + 8
+#: What the chances of orders 2 and 1 move towards, by outcome.
+TARGETS = (np.array([1, 0, 0, 1, 0, 0], np.int32) * np.int32((1 << TOTAL) - 1024)).view(np.int64)
 LOW16, BOTTOM, TOP = np.uint64(16), np.uint64(1 << 32), np.uint64(1 << 48)
 
 
@@ -25,41 +27,39 @@ class Mixer:
     """What each of a number of blocks expects next."""
 
     def __init__(self, blocks: int):
-        self.row = np.arange(blocks)
+        row = np.arange(blocks)
+        self.slots, self.nines, self.sixes = row * SLOTS, row * 9, row * 6
         self.one = np.zeros(blocks * SLOTS, np.uint16)
         self.two = np.zeros(blocks * SLOTS, np.uint16)
         self.last = np.zeros(blocks, np.int64)
-        self.slot_one = self.row * SLOTS
-        self.slot_two = self.row * SLOTS
+        self.slot_one = self.slot_two = self.slots
         # Chances of orders 2 and 1 by the last two outcomes, and by the last one and agreement.
-        self.recent = np.full((blocks * 9, 2), (1 << TOTAL) // 4, np.int32)
-        self.agreeing = np.full((blocks * 6, 2), (1 << TOTAL) // 4, np.int32)
+        self.recent = np.full(blocks * 18, (1 << TOTAL) // 4, np.int32).view(np.int64)  # pairs of 32-bit numbers
+        self.agreeing = np.full(blocks * 12, (1 << TOTAL) // 4, np.int32).view(np.int64)
         self.outcome = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids of orders 2 and 1, and the upper ends of their chances."""
-        two, one = self.two[self.slot_two], self.one[self.slot_one]
-        self.at_recent = self.row * 9 + self.outcome * 3 + self.before
-        self.at_agreeing = self.row * 6 + self.outcome * 2 + (two == one)
-        self.chance = self.recent[self.at_recent], self.agreeing[self.at_agreeing]
+        two, one = self.two.take(self.slot_two), self.one.take(self.slot_one)
+        self.at_recent = self.nines + self.outcome * 3 + self.before
+        self.at_agreeing = self.sixes + self.outcome * 2 + (two == one)
+        self.chance = self.recent.take(self.at_recent).view(np.int32), self.agreeing.take(self.at_agreeing).view(np.int32)
         mixed = (self.chance[0] + self.chance[1]) >> 1
-        first = mixed[:, 0] + 64
-        return two, one, first, first + mixed[:, 1] + 64
+        first = mixed[::2] + 64
+        return two, one, first, first + mixed[1::2] + 64
 
     def update(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         """``outcome``: 0 if order 2 was right, 1 for order 1, 2 for neither."""
-        full = (1 << TOTAL) - 1024
-        target = np.empty((len(ids), 2), np.int32)
-        target[:, 0] = (outcome == 0) * full
-        target[:, 1] = (outcome == 1) * full
-        self.recent[self.at_recent] += (target - self.chance[0]) >> 4
-        self.agreeing[self.at_agreeing] += (target - self.chance[1]) >> 5
+        target, (recent, agreeing) = TARGETS.take(outcome).view(np.int32), self.chance
+        self.recent[self.at_recent] = (recent + ((target - recent) >> 4)).view(np.int64)
+        self.agreeing[self.at_agreeing] = (agreeing + ((target - agreeing) >> 5)).view(np.int64)
         self.two[self.slot_two] = ids
         self.one[self.slot_one] = ids
         ids = ids.astype(np.int64)
-        self.slot_one = self.row * SLOTS + ((ids * 40503) >> 4) % SLOTS
-        self.slot_two = self.row * SLOTS + ((ids * 40503 + self.last * 30011) >> 4) % SLOTS
+        mixed = ids * 40503
+        self.slot_one = self.slots + ((mixed >> 4) & (SLOTS - 1))
+        self.slot_two = self.slots + (((mixed + self.last * 30011) >> 4) & (SLOTS - 1))
         self.last, self.before, self.outcome = ids, self.outcome, outcome
 
 
@@ -80,18 +80,17 @@ class _Range:
     def narrow(self, at, start: np.ndarray, size: np.ndarray) -> None:
         """Narrow the blocks ``at`` to a chance, then move settled words out."""
         low, part = self.low[at], self.range[at] >> LOW16
-        low = low + part * start.astype(np.uint64)
-        width = part * size.astype(np.uint64)
-        while True:
-            settled = (low ^ (low + width)) < TOP
-            move = np.flatnonzero(settled | (width < BOTTOM))
-            if not len(move):
-                break
-            tight = move[~settled[move]]
-            width[tight] = (~low[tight] + np.uint64(1)) & (BOTTOM - np.uint64(1))
-            self.word(move if isinstance(at, slice) else at[move], low[move])
-            low[move] <<= LOW16
-            width[move] <<= LOW16
+        low = low + part * start
+        width = part * size
+        move = np.flatnonzero(((low ^ (low + width)) < TOP) | (width < BOTTOM))
+        while len(move):
+            first, size = low[move], width[move]
+            settled = (first ^ (first + size)) < TOP
+            size = np.where(settled, size, (~first + np.uint64(1)) & (BOTTOM - np.uint64(1))) << LOW16
+            self.word(move if isinstance(at, slice) else at[move], first)
+            first <<= LOW16
+            low[move], width[move] = first, size
+            move = move[((first ^ (first + size)) < TOP) | (size < BOTTOM)]
         self.low[at], self.range[at] = low, width
 
 
@@ -123,21 +122,29 @@ class _Reader(_Range):
         return np.minimum(found, np.uint64((1 << TOTAL) - 1)).astype(np.int64)
 
 
+def _bounds(outcome: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chances at which each block's outcome begins and ends."""
+    ends = np.empty((4, len(first)), np.uint64)
+    ends[0], ends[1], ends[2], ends[3] = 0, first, second, 1 << TOTAL
+    at = outcome * len(first) + np.arange(len(first))
+    ends = ends.reshape(-1)
+    return ends.take(at), ends.take(at + len(first))
+
+
 def encode(ids: np.ndarray, found: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(16-bit words of all blocks, number of words of each). The last block is filled with an id that occurs."""
     blocks = -(-len(ids) // BLOCK)
     grid = np.full(blocks * BLOCK, found[0], np.uint16)
     grid[:len(ids)] = ids
     steps = np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
-    size = np.zeros(1 << 16, np.int64)
+    size = np.zeros(1 << 16, np.uint64)
     size[found] = chance
     start = np.cumsum(size) - size
     out, mixer = _Writer(blocks), Mixer(blocks)
     for now in steps:
         two, one, first, second = mixer.predict()
-        outcome = np.where(now == two, 0, np.where(now == one, 1, 2))
-        low = np.where(outcome == 0, 0, np.where(outcome == 1, first, second))
-        high = np.where(outcome == 0, first, np.where(outcome == 1, second, 1 << TOTAL))
+        outcome = (now != two) * (1 + (now != one))
+        low, high = _bounds(outcome, first, second)
         out.narrow(slice(None), low, high - low)
         rest = np.flatnonzero(outcome == 2)
         out.narrow(rest, start[now[rest]], size[now[rest]])
@@ -150,7 +157,7 @@ def encode(ids: np.ndarray, found: np.ndarray, chance: np.ndarray) -> tuple[np.n
 
 def decode(words: np.ndarray, sizes: np.ndarray, found: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """The ids of all blocks, with those that fill the last one."""
-    size = np.zeros(1 << 16, np.int64)
+    size = np.zeros(1 << 16, np.uint64)
     size[found] = chance
     start = np.cumsum(size) - size
     holder = np.repeat(found, chance)
@@ -160,8 +167,7 @@ def decode(words: np.ndarray, sizes: np.ndarray, found: np.ndarray, chance: np.n
         two, one, first, second = mixer.predict()
         at = source.chance(slice(None))
         outcome = (at >= first).astype(np.int64) + (at >= second)
-        low = np.where(outcome == 0, 0, np.where(outcome == 1, first, second))
-        high = np.where(outcome == 0, first, np.where(outcome == 1, second, 1 << TOTAL))
+        low, high = _bounds(outcome, first, second)
         source.narrow(slice(None), low, high - low)
         now[:] = np.where(outcome == 0, two, one)
         rest = np.flatnonzero(outcome == 2)

@@ -23,6 +23,10 @@ REMEMBERED = 1_000_000
 JOINED = 100
 #: A space and a word without white space: nothing beside such a piece changes its ids.
 _SPACE_AND_WORD = r"^ [^\pZ\pC]+$"
+#: The same of characters that Unicode normalization keeps and whose small letters have as many bytes; no added token
+#: is made of them alone.
+_SPACE_AND_LATIN_WORD = r"^ [!-{}~¡-¬®-įı-ňŊ-ſ]+$"
+_LOWERCASED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 _encoders: dict[int, TextEncoder] = {}
 
@@ -46,8 +50,13 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.token_bytes = _token_bytes(json.loads(definition))
+        self.tokenizer = self.word_tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        self.token_bytes, self.words = _token_bytes(parts), _SPACE_AND_WORD
+        self.lowercased = _lowercases_words(parts)
+        if self.lowercased:  # words are lower-cased all at once, which is much faster
+            self.word_tokenizer = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+            self.token_bytes, self.words = _sizes(parts), _SPACE_AND_LATIN_WORD
         self._forget()
 
     def _forget(self) -> None:
@@ -76,7 +85,7 @@ class TextEncoder:
         if len(new):
             words = np.zeros(len(new), bool)
             if self.token_bytes is not None:
-                words = pc.match_substring_regex(pieces.take(new), _SPACE_AND_WORD).to_numpy(zero_copy_only=False)
+                words = pc.match_substring_regex(pieces.take(new), self.words).to_numpy(zero_copy_only=False)
             for group, encode in ((new[words], self._encode_joined), (new[~words], self._encode_each)):
                 if not len(group):
                     continue
@@ -96,12 +105,15 @@ class TextEncoder:
 
     def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for pieces of a space and a word; the bytes of tokens tell where each piece ends."""
+        if self.lowercased:
+            pieces = pc.utf8_lower(pieces)
         texts = pieces.to_pylist()
         joined = ["".join(texts[i:i + JOINED]) for i in range(0, len(texts), JOINED)]
-        coded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        coded = self.word_tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in coded)])
         token_ends = np.cumsum(self.token_bytes[ids])
-        last = np.searchsorted(token_ends, np.cumsum(pc.binary_length(pieces).to_numpy()))
+        # Where words are lower-cased, the space before each is in no token.
+        last = np.searchsorted(token_ends, np.cumsum(pc.binary_length(pieces).to_numpy() - self.lowercased))
         return np.diff(last, prepend=-1), ids
 
 
@@ -111,7 +123,23 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     if (definition.get("normalizer") or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space")
             or not splitter.get("use_regex", True)):
         return None
-    sizes = {i: len(token) for token, i in definition["model"]["vocab"].items()}
+    return _sizes(definition)
+
+
+def _lowercases_words(definition: dict) -> bool:
+    """Whether texts are lower-cased and cut at white space, and all else of them is in tokens."""
+    cut, coded = ((definition.get("pre_tokenizer") or {}).get("pretokenizers") or [{}, {}])[:2]
+    return ((definition.get("normalizer") or {}).get("normalizers") == _LOWERCASED
+            and cut.get("type") == "Split" and cut["behavior"] == "Removed" and cut["invert"]
+            and cut["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+            and coded.get("type") == "ByteLevel" and not coded["add_prefix_space"] and not coded["use_regex"]
+            and all("|" in t["content"] for t in definition.get("added_tokens", [])))
+
+
+def _sizes(definition: dict) -> np.ndarray:
+    """Bytes of text that each token stands for."""
+    end = definition["model"].get("end_of_word_suffix") or ""
+    sizes = {i: len(token.removesuffix(end)) for token, i in definition["model"]["vocab"].items()}
     sizes |= {t["id"]: len(t["content"].encode()) for t in definition.get("added_tokens", [])}
     found = np.zeros(max(sizes) + 1, np.int64)
     found[list(sizes)] = list(sizes.values())

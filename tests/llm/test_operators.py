@@ -169,6 +169,18 @@ def test_token_ids_stay_right_when_remembered_pieces_are_forgotten(monkeypatch):
                 assert ids[starts[i]:starts[i + 1]].tolist() == whole
 
 
+def test_lower_cased_words_are_encoded_jointly(monkeypatch):
+    """Only pieces that white space, marks or letters of another size could change are encoded one by one."""
+    encoder, alone = TextEncoder(tokenizer_json("word_bpe_49k.json")), []
+    each = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda pieces: alone.extend(pieces.to_pylist()) or each(pieces))
+    texts = [f" A{chr(c)}b x{chr(c)}, 9{chr(c)}'S" for c in range(33, 0x250)] + [" DON'T </w> a<|ENDOFTEXT|>b c<|endoftext|>"]
+    starts, ids = encoder.encode(pa.array(texts))
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [e.ids for e in plain]
+    assert " A\u0130b" in alone and " A\u00e9b" not in alone and " DON'T" not in alone
+
+
 def test_packing_places_every_id_once(spark, documents, texts):
     definition = tokenizer_json("byte_bpe_50k.json")
     rows = packing.pack(documents, tables.Workspace(spark, "test"), definition, length=256).collect()
