@@ -18,49 +18,62 @@ TOTAL = 16  # log2 of the sum of all chances
 SLOTS = 4096  # a power of two
 #: A block's words: at most two chances of 16 bits per id, and the coder's end.
 MOST_WORDS = 2 * BLOCK + 8
-#: What the chances of orders 2 and 1 move towards, by outcome.
+#: What the chances of orders 2 and 1 move towards, by outcome: pairs of 32-bit numbers.
 TARGETS = (np.array([1, 0, 0, 1, 0, 0], np.int32) * np.int32((1 << TOTAL) - 1024)).view(np.int64)
+#: How fast they do, by what they depend on.
+SLOWNESS = np.array([[4], [5]], np.int32)
+#: The 16-bit hash of a context, from its last id and the one before; its upper bits are the slot.
+LAST, BEFORE, UNUSED = np.uint16(40503), np.uint16(30011), np.uint16(17 - SLOTS.bit_length())
 LOW16, BOTTOM, TOP = np.uint64(16), np.uint64(1 << 32), np.uint64(1 << 48)
 
 
 class Mixer:
-    """What each of a number of blocks expects next."""
+    """What each of a number of blocks expects next. First rows are about order 2, second rows about order 1."""
 
     def __init__(self, blocks: int):
-        row = np.arange(blocks)
-        self.slots, self.nines, self.sixes = row * SLOTS, row * 9, row * 6
-        self.one = np.zeros(blocks * SLOTS, np.uint16)
-        self.two = np.zeros(blocks * SLOTS, np.uint16)
-        self.last = np.zeros(blocks, np.int64)
-        self.slot_one = self.slot_two = self.slots
-        # Chances of orders 2 and 1 by the last two outcomes, and by the last one and agreement.
-        self.recent = np.full(blocks * 18, (1 << TOTAL) // 4, np.int32).view(np.int64)  # pairs of 32-bit numbers
-        self.agreeing = np.full(blocks * 12, (1 << TOTAL) // 4, np.int32).view(np.int64)
+        self.row = np.arange(blocks)
+        self.slots = self.slot = np.stack([self.row, self.row + blocks]) * SLOTS
+        self.followed = np.zeros(2 * blocks * SLOTS, np.uint16)
+        self.hashed = np.zeros((2, blocks), np.uint16)
+        self.last = np.zeros(blocks, np.uint16)
+        # Chances of both orders by the last two outcomes, and by the last one and whether the orders agree.
+        self.nines = np.stack([self.row, self.row + blocks]) * 9
+        self.chances = np.full(blocks * 36, (1 << TOTAL) // 4, np.int32).view(np.int64)
+        self.at = self.nines.copy()
         self.outcome = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of orders 2 and 1, and the upper ends of their chances."""
-        two, one = self.two.take(self.slot_two), self.one.take(self.slot_one)
-        self.at_recent = self.nines + self.outcome * 3 + self.before
-        self.at_agreeing = self.sixes + self.outcome * 2 + (two == one)
-        self.chance = self.recent.take(self.at_recent).view(np.int32), self.agreeing.take(self.at_agreeing).view(np.int32)
-        mixed = (self.chance[0] + self.chance[1]) >> 1
-        first = mixed[::2] + 64
-        return two, one, first, first + mixed[1::2] + 64
+        self.ends = np.zeros((4, blocks), np.uint64)  # where the chances of outcomes begin and end
+        self.ends[3] = 1 << TOTAL
+
+    def predict(self) -> np.ndarray:
+        """The ids of orders 2 and 1."""
+        expected = self.followed.take(self.slot)
+        self.at[1] += expected[0] == expected[1]
+        self.chance = self.chances.take(self.at).view(np.int32)
+        mixed = ((self.chance[0] + self.chance[1]) >> 1) + 64
+        self.ends[1] = mixed[::2]
+        np.add(self.ends[1], mixed[1::2], out=self.ends[2], casting="unsafe", dtype=np.uint64)
+        return expected
+
+    def bounds(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance at which each block's outcome begins, and its size."""
+        at = outcome * len(outcome) + self.row
+        start = self.ends.take(at)
+        return start, self.ends.take(at + len(outcome)) - start
 
     def update(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         """``outcome``: 0 if order 2 was right, 1 for order 1, 2 for neither."""
-        target, (recent, agreeing) = TARGETS.take(outcome).view(np.int32), self.chance
-        self.recent[self.at_recent] = (recent + ((target - recent) >> 4)).view(np.int64)
-        self.agreeing[self.at_agreeing] = (agreeing + ((target - agreeing) >> 5)).view(np.int64)
-        self.two[self.slot_two] = ids
-        self.one[self.slot_one] = ids
-        ids = ids.astype(np.int64)
-        mixed = ids * 40503
-        self.slot_one = self.slots + ((mixed >> 4) & (SLOTS - 1))
-        self.slot_two = self.slots + (((mixed + self.last * 30011) >> 4) & (SLOTS - 1))
-        self.last, self.before, self.outcome = ids, self.outcome, outcome
+        step = TARGETS.take(outcome).view(np.int32) - self.chance
+        step >>= SLOWNESS
+        step += self.chance
+        self.chances[self.at] = step.view(np.int64)
+        for slot in self.slot:
+            self.followed[slot] = ids
+        np.multiply(ids, LAST, out=self.hashed[1])
+        np.add(self.hashed[1], self.last * BEFORE, out=self.hashed[0])
+        self.slot = self.slots + (self.hashed >> UNUSED)
+        np.add(self.nines, outcome * 3, out=self.at)
+        self.at[0] += self.outcome
+        self.last, self.outcome = ids, outcome
 
 
 def id_chances(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,32 +90,40 @@ class _Range:
         self.low = np.zeros(blocks, np.uint64)
         self.range = np.full(blocks, (1 << 64) - 1, np.uint64)
 
-    def narrow(self, at, start: np.ndarray, size: np.ndarray) -> None:
-        """Narrow the blocks ``at`` to a chance, then move settled words out."""
-        low, part = self.low[at], self.range[at] >> LOW16
+    def narrow(self, start: np.ndarray, size: np.ndarray, at: np.ndarray | None = None) -> None:
+        """Narrow all blocks, or those ``at``, to a chance, then move settled words out."""
+        low, width = (self.low, self.range) if at is None else (self.low.take(at), self.range.take(at))
+        part = width >> LOW16
         low = low + part * start
         width = part * size
         move = np.flatnonzero(((low ^ (low + width)) < TOP) | (width < BOTTOM))
         while len(move):
-            first, size = low[move], width[move]
+            first, size = low.take(move), width.take(move)
             settled = (first ^ (first + size)) < TOP
-            size = np.where(settled, size, (~first + np.uint64(1)) & (BOTTOM - np.uint64(1))) << LOW16
-            self.word(move if isinstance(at, slice) else at[move], first)
+            if not settled.all():
+                size = np.where(settled, size, (~first + np.uint64(1)) & (BOTTOM - np.uint64(1)))
+            self.word(move if at is None else at.take(move), first)
             first <<= LOW16
+            size = size << LOW16
             low[move], width[move] = first, size
             move = move[((first ^ (first + size)) < TOP) | (size < BOTTOM)]
-        self.low[at], self.range[at] = low, width
+        if at is None:
+            self.low, self.range = low, width
+        else:
+            self.low[at], self.range[at] = low, width
 
 
 class _Writer(_Range):
     def __init__(self, blocks: int):
         super().__init__(blocks)
-        self.words = np.zeros((blocks, MOST_WORDS), np.uint16)
-        self.size = np.zeros(blocks, np.int64)
+        self.words = np.zeros(blocks * MOST_WORDS, np.uint16)
+        self.first = np.arange(blocks) * MOST_WORDS
+        self.next = self.first.copy()
 
     def word(self, at: np.ndarray, low: np.ndarray) -> None:
-        self.words[at, self.size[at]] = low >> TOP.dtype.type(48)
-        self.size[at] += 1
+        place = self.next.take(at)
+        self.words[place] = low >> TOP.dtype.type(48)
+        self.next[at] = place + 1
 
 
 class _Reader(_Range):
@@ -114,21 +135,13 @@ class _Reader(_Range):
             self.word(np.arange(len(starts)), self.low)
 
     def word(self, at: np.ndarray, low: np.ndarray) -> None:
-        self.code[at] = (self.code[at] << LOW16) | self.words[self.next[at]]
-        self.next[at] += 1
+        place = self.next.take(at)
+        self.code[at] = (self.code.take(at) << LOW16) | self.words.take(place)
+        self.next[at] = place + 1
 
-    def chance(self, at) -> np.ndarray:
+    def chance(self, at: np.ndarray | slice) -> np.ndarray:
         found = (self.code[at] - self.low[at]) // (self.range[at] >> LOW16)
-        return np.minimum(found, np.uint64((1 << TOTAL) - 1)).astype(np.int64)
-
-
-def _bounds(outcome: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chances at which each block's outcome begins and ends."""
-    ends = np.empty((4, len(first)), np.uint64)
-    ends[0], ends[1], ends[2], ends[3] = 0, first, second, 1 << TOTAL
-    at = outcome * len(first) + np.arange(len(first))
-    ends = ends.reshape(-1)
-    return ends.take(at), ends.take(at + len(first))
+        return np.minimum(found, np.uint64((1 << TOTAL) - 1))
 
 
 def encode(ids: np.ndarray, found: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,17 +155,19 @@ def encode(ids: np.ndarray, found: np.ndarray, chance: np.ndarray) -> tuple[np.n
     start = np.cumsum(size) - size
     out, mixer = _Writer(blocks), Mixer(blocks)
     for now in steps:
-        two, one, first, second = mixer.predict()
-        outcome = (now != two) * (1 + (now != one))
-        low, high = _bounds(outcome, first, second)
-        out.narrow(slice(None), low, high - low)
+        wrong = mixer.predict() != now
+        outcome = wrong[0].astype(np.int64)
+        outcome += wrong[0] & wrong[1]
+        out.narrow(*mixer.bounds(outcome))
         rest = np.flatnonzero(outcome == 2)
-        out.narrow(rest, start[now[rest]], size[now[rest]])
+        ids = now.take(rest)
+        out.narrow(start.take(ids), size.take(ids), rest)
         mixer.update(now, outcome)
     for _ in range(4):
         out.word(np.arange(blocks), out.low)
         out.low <<= LOW16
-    return out.words[np.arange(MOST_WORDS) < out.size[:, None]], out.size
+    written = out.next - out.first
+    return out.words.reshape(blocks, MOST_WORDS)[np.arange(MOST_WORDS) < written[:, None]], written
 
 
 def decode(words: np.ndarray, sizes: np.ndarray, found: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -164,14 +179,15 @@ def decode(words: np.ndarray, sizes: np.ndarray, found: np.ndarray, chance: np.n
     source, mixer = _Reader(words, np.cumsum(sizes) - sizes), Mixer(len(sizes))
     steps = np.zeros((BLOCK, len(sizes)), np.uint16)
     for now in steps:
-        two, one, first, second = mixer.predict()
+        expected = mixer.predict()
         at = source.chance(slice(None))
-        outcome = (at >= first).astype(np.int64) + (at >= second)
-        low, high = _bounds(outcome, first, second)
-        source.narrow(slice(None), low, high - low)
-        now[:] = np.where(outcome == 0, two, one)
+        outcome = (at >= mixer.ends[1]).astype(np.int64)
+        outcome += at >= mixer.ends[2]
+        source.narrow(*mixer.bounds(outcome))
+        now[:] = np.where(outcome == 0, expected[0], expected[1])
         rest = np.flatnonzero(outcome == 2)
-        now[rest] = holder[source.chance(rest)]
-        source.narrow(rest, start[now[rest]], size[now[rest]])
+        ids = holder.take(source.chance(rest).astype(np.int64))
+        now[rest] = ids
+        source.narrow(start.take(ids), size.take(ids), rest)
         mixer.update(now, outcome)
     return steps.T.reshape(-1)

@@ -181,6 +181,17 @@ def test_lower_cased_words_are_encoded_jointly(monkeypatch):
     assert " A\u0130b" in alone and " A\u00e9b" not in alone and " DON'T" not in alone
 
 
+def test_capitals_marks_and_lines_do_not_make_new_words(monkeypatch):
+    encoder, met = TextEncoder(tokenizer_json("word_bpe_49k.json")), []
+    for name in ("_encode_each", "_encode_joined"):
+        encode = getattr(encoder, name)
+        monkeypatch.setattr(encoder, name, lambda pieces, encode=encode: met.extend(pieces.to_pylist()) or encode(pieces))
+    texts = [" river River, RIVER. \u00e9t\u00e9, river\nRiver's river\u0301 7river"]
+    starts, ids = encoder.encode(pa.array(texts))
+    assert ids.tolist() == encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids and starts.tolist() == [0, len(ids)]
+    assert sorted(met) == sorted([" river", ",", ".", " \u00e9t\u00e9", "'s", " river\u0301", " 7", "river"])
+
+
 def test_packing_places_every_id_once(spark, documents, texts):
     definition = tokenizer_json("byte_bpe_50k.json")
     rows = packing.pack(documents, tables.Workspace(spark, "test"), definition, length=256).collect()
