@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.llm import tables
-from roadflow.llm.texts import slices
-from roadflow.llm.tokens import encoder_of, ids_crc32, tokenizer_json
+from roadflow.llm.texts import release_memory, slices
+from roadflow.llm.tokens import TextEncoder, encoder_of, ids_crc32, tokenizer_json
 
 LENGTH = 2048
 OPEN_WINDOWS = 64
@@ -110,7 +110,13 @@ def pack(df: DataFrame, work: tables.Workspace, tokenizer: str, text: str = "tex
     documents = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = encoder_of(shared.value), Packer(length)
+        encoder = encoder_of(shared.value)
+        yield from windows(batches, encoder)
+        encoder.forget_older()
+        release_memory()
+
+    def windows(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
+        packer = Packer(length)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text"):
@@ -123,6 +129,7 @@ def pack(df: DataFrame, work: tables.Workspace, tokenizer: str, text: str = "tex
                     done += packer.add(Piece(key, 0, len(own), own))
                 yield _rows(done, number)
                 number += len(done)
+            release_memory()
         # Open windows have negative numbers until they are merged.
         yield _rows(packer.open, -1 - number - len(packer.open))
 

@@ -7,6 +7,7 @@ different n-grams share one with a probability of about 5e-20.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -56,6 +57,17 @@ def slices(batch: pa.RecordBatch, column: str,
         pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    A worker waits for its next task while other steps need the memory of its executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     """Words are runs of characters other than ASCII white space; null has none.
 

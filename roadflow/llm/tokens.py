@@ -4,6 +4,7 @@ No token spans a single space between two words, so texts are cut there. A
 tokenizer that lower-cases texts and leaves out white space also allows cuts
 between words and marks. What is cut off repeats much more often than whole
 texts do; a worker remembers the ids of pieces it has met, up to a fixed number.
+Beyond it, only the pieces of the present texts stay, which holds the common ones.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Pieces that a worker remembers, about 150 bytes each; a third of it where they are single words, which recur more.
-REMEMBERED = 1_000_000
+#: Pieces that a worker remembers, about 150 bytes each; about half of it where they are single words, which recur more.
+REMEMBERED = 600_000
 #: Pieces that are encoded as one text where the tokenizer allows it.
 JOINED = 100
 #: A space and a word without white space: nothing beside such a piece changes its ids.
@@ -60,29 +61,43 @@ class TextEncoder:
         if self.lowercased:  # words are lower-cased all at once, which is much faster
             self.word_tokenizer = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
             self.token_bytes, self.words = _sizes(parts), _LATIN_WORD
-        self._forget()
-
-    def _forget(self) -> None:
+        #: Places of pieces in the order of their keys, and those that the last texts had.
         self.known: dict[str, int] = {}
+        self.recent = np.zeros(0, np.int64)
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def forget_older(self) -> None:
+        """Remember only the pieces of the last texts."""
+        self._keep(np.array(list(self.known), object)[self.recent], self.recent)
+        self.recent = np.arange(len(self.recent))
+
+    def _keep(self, texts: np.ndarray, place: np.ndarray) -> None:
+        """Forget all pieces but these, which get the places 0, 1, ..."""
+        ends, self.ids = self._joined_ids(self.starts[place], np.diff(self.starts)[place])
+        self.starts, self.known = ends, dict(zip(texts, range(len(texts)), strict=True))
+
+    def _joined_ids(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of these pieces start, with their end, and all their ids."""
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        # From one id to the next: a step of one, or a jump to the next piece's first id.
+        return ends, self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and the ids. Null and empty texts have none."""
         first, pieces = (cut_at_words if self.lowercased else cut_at_spaces)(texts)
         coded = pieces.dictionary_encode()
         place = self._places(coded.dictionary)
         size = np.diff(self.starts)[place].astype(np.int32)[coded.indices.to_numpy()]
-        ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-        # From one id to the next: a step of one, or a jump to the next piece's first id.
-        shift = self.starts[place][coded.indices.to_numpy()] - ends[:-1]
-        return ends[first], self.ids[np.arange(ends[-1]) + np.repeat(shift, size)]
+        ends, ids = self._joined_ids(self.starts[place][coded.indices.to_numpy()], size)
+        return ends[first], ids
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
         texts = pieces.to_numpy(zero_copy_only=False)
         place = np.fromiter(map(self.known.get, texts, repeat(-1)), np.int64, len(texts))
-        if len(self.known) + np.count_nonzero(place < 0) > REMEMBERED // (3 if self.lowercased else 1):
-            self._forget()
-            place[:] = -1
+        if len(self.known) + np.count_nonzero(place < 0) > REMEMBERED // (2 if self.lowercased else 1):
+            met = np.flatnonzero(place >= 0)
+            self._keep(texts[met], place[met])
+            place[met] = np.arange(len(met))
         new = np.flatnonzero(place < 0)
         if len(new):
             words = np.zeros(len(new), bool)
@@ -96,6 +111,7 @@ class TextEncoder:
                 self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
                 self.ids = np.concatenate([self.ids, ids])
                 self.known.update(zip(texts[group], place[group].tolist(), strict=True))
+        self.recent = place
         return place
 
     def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:

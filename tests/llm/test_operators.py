@@ -169,6 +169,23 @@ def test_token_ids_stay_right_when_remembered_pieces_are_forgotten(monkeypatch):
                 assert ids[starts[i]:starts[i + 1]].tolist() == whole
 
 
+def test_forgetting_keeps_the_pieces_of_the_last_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 60)
+    encoder, met = TextEncoder(tokenizer_json("byte_bpe_50k.json")), []
+    joined = encoder._encode_joined
+    monkeypatch.setattr(encoder, "_encode_joined", lambda pieces: met.extend(pieces.to_pylist()) or joined(pieces))
+    common = "".join(f" common{chr(97 + i)}" for i in range(20))
+    for k in range(12):
+        text = common + "".join(f" rare{k}x{i}" for i in range(10))
+        _, ids = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 60
+    assert len(met) == len(set(met)) == 20 + 12 * 10
+    encoder.forget_older()
+    assert set(encoder.known) == {f" {word}" for word in text.split()}
+    assert encoder.encode(pa.array([text]))[1].tolist() == ids.tolist() and len(met) == 140
+
+
 def test_lower_cased_words_are_encoded_jointly(monkeypatch):
     """Only pieces that white space, marks or letters of another size could change are encoded one by one."""
     encoder, alone = TextEncoder(tokenizer_json("word_bpe_49k.json")), []
