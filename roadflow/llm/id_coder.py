@@ -3,10 +3,13 @@
 Each block starts from the same state, so that it can be read without the others.
 For each id three predictions are mixed: the id that followed the last two ids
 (order 2), the one that followed the last id (order 1), and how often each id
-occurs in the file (order 0). A range coder first writes which of them is right,
-with chances that follow how well each did lately, then for order 0 the id.
+occurs in the file (order 0). A block is one number of a range coder. It first holds
+the ids that only order 0 predicts, as their chances need no other id to be known,
+then which prediction is right for each id, with chances that follow how well each
+did lately.
 
-All blocks of a file advance together, one id per step, as numpy vectors.
+All blocks of a file advance together, one id per step, as numpy vectors. Those that
+leave most ids to order 0 come first, so that blocks with more to come are a slice.
 """
 
 from __future__ import annotations
@@ -17,63 +20,46 @@ BLOCK = 2048
 TOTAL = 16  # log2 of the sum of all chances
 SLOTS = 4096  # a power of two
 #: A block's words: at most two chances of 16 bits per id, and the coder's end.
-MOST_WORDS = 2 * BLOCK + 8
+MOST_WORDS = 2 * BLOCK + 3
+#: Blocks whose predictions are looked up at once when writing.
+TOGETHER = 64
 #: What the chances of orders 2 and 1 move towards, by outcome: pairs of 32-bit numbers.
 TARGETS = (np.array([1, 0, 0, 1, 0, 0], np.int32) * np.int32((1 << TOTAL) - 1024)).view(np.int64)
 #: How fast they do, by what they depend on.
 SLOWNESS = np.array([[4], [5]], np.int32)
 #: The 16-bit hash of a context, from its last id and the one before; its upper bits are the slot.
 LAST, BEFORE, UNUSED = np.uint16(40503), np.uint16(30011), np.uint16(17 - SLOTS.bit_length())
-LOW16, BOTTOM, TOP = np.uint64(16), np.uint64(1 << 32), np.uint64(1 << 48)
+#: A coder's range stays between these two; what leaves its lower end is a word of 16 bits and what it carries.
+BOTTOM, TOP = np.uint64(1 << 32), np.uint64(1 << 48)
+LOW16, LOW32 = np.uint64(16), np.uint64(32)
 
 
 class Mixer:
-    """What each of a number of blocks expects next. First rows are about order 2, second rows about order 1."""
+    """How well orders 2 and 1 did lately in each of a number of blocks."""
 
     def __init__(self, blocks: int):
         self.row = np.arange(blocks)
-        self.slots = self.slot = np.stack([self.row, self.row + blocks]) * SLOTS
-        self.followed = np.zeros(2 * blocks * SLOTS, np.uint16)
-        self.hashed = np.zeros((2, blocks), np.uint16)
-        self.last = np.zeros(blocks, np.uint16)
-        # Chances of both orders by the last two outcomes, and by the last one and whether the orders agree.
         self.nines = np.stack([self.row, self.row + blocks]) * 9
         self.chances = np.full(blocks * 36, (1 << TOTAL) // 4, np.int32).view(np.int64)
-        self.at = self.nines.copy()
-        self.outcome = np.zeros(blocks, np.int64)
         self.ends = np.zeros((4, blocks), np.uint64)  # where the chances of outcomes begin and end
         self.ends[3] = 1 << TOTAL
 
-    def predict(self) -> np.ndarray:
-        """The ids of orders 2 and 1."""
-        expected = self.followed.take(self.slot)
-        self.at[1] += expected[0] == expected[1]
+    def mix(self, lately: np.ndarray) -> None:
+        """Set ``ends`` by the last two outcomes (first row), and by the last one and whether the orders agree."""
+        self.at = self.nines + lately
         self.chance = self.chances.take(self.at).view(np.int32)
-        mixed = ((self.chance[0] + self.chance[1]) >> 1) + 64
+        mixed = self.chance[0] + self.chance[1]
+        mixed >>= 1
+        mixed += 64
         self.ends[1] = mixed[::2]
-        np.add(self.ends[1], mixed[1::2], out=self.ends[2], casting="unsafe", dtype=np.uint64)
-        return expected
+        np.add(mixed[::2], mixed[1::2], out=self.ends[2], casting="unsafe")
 
-    def bounds(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chance at which each block's outcome begins, and its size."""
-        at = outcome * len(outcome) + self.row
-        start = self.ends.take(at)
-        return start, self.ends.take(at + len(outcome)) - start
-
-    def update(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+    def update(self, outcome: np.ndarray) -> None:
         """``outcome``: 0 if order 2 was right, 1 for order 1, 2 for neither."""
         step = TARGETS.take(outcome).view(np.int32) - self.chance
         step >>= SLOWNESS
         step += self.chance
         self.chances[self.at] = step.view(np.int64)
-        for slot in self.slot:
-            self.followed[slot] = ids
-        np.multiply(ids, LAST, out=self.hashed[1])
-        np.add(self.hashed[1], self.last * BEFORE, out=self.hashed[0])
-        self.slot = self.slots + (self.hashed >> UNUSED)
-        np.add(self.nines, outcome * 3, out=self.at)
-        self.at[0] += self.outcome
-        self.last, self.outcome = ids, outcome
 
 
 def id_chances(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,109 +71,179 @@ def id_chances(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.uint16), chance.astype(np.uint32)
 
 
-class _Range:
-    def __init__(self, blocks: int):
-        self.low = np.zeros(blocks, np.uint64)
-        self.range = np.full(blocks, (1 << 64) - 1, np.uint64)
-
-    def narrow(self, start: np.ndarray, size: np.ndarray, at: np.ndarray | None = None) -> None:
-        """Narrow all blocks, or those ``at``, to a chance, then move settled words out."""
-        low, width = (self.low, self.range) if at is None else (self.low.take(at), self.range.take(at))
-        part = width >> LOW16
-        low = low + part * start
-        width = part * size
-        move = np.flatnonzero(((low ^ (low + width)) < TOP) | (width < BOTTOM))
-        while len(move):
-            first, size = low.take(move), width.take(move)
-            settled = (first ^ (first + size)) < TOP
-            if not settled.all():
-                size = np.where(settled, size, (~first + np.uint64(1)) & (BOTTOM - np.uint64(1)))
-            self.word(move if at is None else at.take(move), first)
-            first <<= LOW16
-            size = size << LOW16
-            low[move], width[move] = first, size
-            move = move[((first ^ (first + size)) < TOP) | (size < BOTTOM)]
-        if at is None:
-            self.low, self.range = low, width
-        else:
-            self.low[at], self.range[at] = low, width
-
-
-class _Writer(_Range):
+def _id_ranges(found: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chance of each id begins, and its size."""
+    size = np.zeros(1 << 16, np.uint64)
+    size[found] = chance
+    return np.cumsum(size) - size, size
+
+
+def _more_to_come(rests: np.ndarray) -> list[int]:
+    """How many blocks have a first, second, ... id left to order 0; ``rests`` falls."""
+    return np.searchsorted(-rests, -np.arange(rests[0])).tolist()
+
+
+class _Writer:
     def __init__(self, blocks: int):
-        super().__init__(blocks)
-        self.words = np.zeros(blocks * MOST_WORDS, np.uint16)
+        self.low, self.range = np.zeros(blocks, np.uint64), np.full(blocks, TOP - np.uint64(1))
+        self.words = np.zeros(blocks * MOST_WORDS, np.uint32)
         self.first = np.arange(blocks) * MOST_WORDS
         self.next = self.first.copy()
 
-    def word(self, at: np.ndarray, low: np.ndarray) -> None:
-        place = self.next.take(at)
-        self.words[place] = low >> TOP.dtype.type(48)
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Narrow the first blocks to these chances."""
+        low, width = self.low[:len(start)], self.range[:len(start)]
+        width >>= LOW16
+        low += width * start
+        width *= size
+        at = np.flatnonzero(width < BOTTOM)
+        self.word(at)
+        width[at] = width.take(at) << LOW16
+
+    def word(self, at: np.ndarray) -> None:
+        low, place = self.low.take(at), self.next.take(at)
+        self.words[place] = low >> LOW32
         self.next[at] = place + 1
+        self.low[at] = (low & (BOTTOM - np.uint64(1))) << LOW16
+
+    def finish(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all blocks, and how many each has; ``order`` tells which blocks these are."""
+        for _ in range(3):
+            self.word(np.arange(len(order)))
+        first, written = np.zeros((2, len(order)), np.int64)
+        first[order], written[order] = self.first, self.next - self.first
+        words = np.concatenate([self.words[a:a + n] for a, n in zip(first, written, strict=True)])
+        over = np.flatnonzero(words >> LOW16.astype(np.uint32))
+        while len(over):  # a block's first word carries nothing
+            words[over] &= 0xFFFF
+            over -= 1
+            words[over] += 1
+            over = over[words[over] > 0xFFFF]
+        return words.astype(np.uint16), written
+
+
+def _followed(ids: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """For each id of each row: the one that last stood in the same context, or 0."""
+    keys = (context.astype(np.uint64) << np.uint64(27)) | (np.arange(BLOCK, dtype=np.uint64) << LOW16) | ids
+    keys.sort(axis=1)
+    before = np.where((keys[:, 1:] ^ keys[:, :-1]) >> np.uint64(27), 0, keys[:, :-1].astype(np.uint16))
+    expected = np.zeros_like(ids)
+    np.put_along_axis(expected, ((keys[:, 1:] >> LOW16) & np.uint64(BLOCK - 1)).astype(np.int64), before, axis=1)
+    return expected
+
+
+def _outcomes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which order is right for each id of each row, and whether both expect the same."""
+    hashed = np.zeros((2, *ids.shape), np.uint16)
+    np.multiply(ids[:, :-1], LAST, out=hashed[1, :, 1:])
+    hashed[0] = hashed[1]
+    hashed[0, :, 2:] += ids[:, :-2] * BEFORE
+    second, first = (_followed(ids, h >> UNUSED) for h in hashed)
+    wrong = second != ids
+    return wrong.astype(np.uint8) + (wrong & (first != ids)), second == first
+
+
+def encode(ids: np.ndarray, found: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(16-bit words of all blocks, number of words of each, number of ids that each leaves to order 0).
+
+    The last block is filled with an id that occurs.
+    """
+    blocks = -(-len(ids) // BLOCK)
+    grid = np.full((blocks, BLOCK), found[0], np.uint16)
+    grid.reshape(-1)[:len(ids)] = ids
+    outcomes, agree = (np.concatenate(x) for x in zip(
+        *(_outcomes(grid[i:i + TOGETHER]) for i in range(0, blocks, TOGETHER)), strict=True))
+    rests = np.count_nonzero(outcomes == 2, axis=1)
+    order = np.argsort(-rests, kind="stable")
+    outcomes, agree, sizes = outcomes[order], agree[order], rests[order]
 
-
-class _Reader(_Range):
+    out, mixer = _Writer(blocks), Mixer(blocks)
+    start, size = _id_ranges(found, chance)
+    rest, first = grid[order][outcomes == 2], np.cumsum(sizes) - sizes
+    for i, more in enumerate(_more_to_come(sizes)):
+        now = rest.take(first[:more] + i)
+        out.narrow(start.take(now), size.take(now))
+
+    lately = np.zeros((BLOCK, 2, blocks), np.uint8)
+    lately[1:] = 3 * outcomes.T[:-1, None]
+    lately[2:, 0] += outcomes.T[:-2]
+    lately[:, 1] += agree.T
+    for outcome, last in zip(np.ascontiguousarray(outcomes.T), lately, strict=True):
+        mixer.mix(last)
+        at = outcome * np.int64(blocks) + mixer.row
+        begin = mixer.ends.take(at)
+        out.narrow(begin, mixer.ends.take(at + blocks) - begin)
+        mixer.update(outcome)
+
+    return *out.finish(order), rests
+
+
+class _Reader:
     def __init__(self, words: np.ndarray, starts: np.ndarray):
-        super().__init__(len(starts))
-        self.words, self.next = np.append(words, np.zeros(8, np.uint16)), starts.copy()
-        self.code = np.zeros(len(starts), np.uint64)
-        for _ in range(4):
-            self.word(np.arange(len(starts)), self.low)
-
-    def word(self, at: np.ndarray, low: np.ndarray) -> None:
+        self.words, self.next = words, starts + 3
+        self.range = np.full(len(starts), TOP - np.uint64(1))
+        a, b, c = (words.take(starts + i).astype(np.uint64) for i in range(3))
+        self.code = (((a << LOW16) | b) << LOW16) | c
+
+    def fill(self, width: np.ndarray) -> None:
+        """Read a word where the range of the first blocks, ``width``, is small."""
+        at = np.flatnonzero(width < BOTTOM)
         place = self.next.take(at)
         self.code[at] = (self.code.take(at) << LOW16) | self.words.take(place)
         self.next[at] = place + 1
-
-    def chance(self, at: np.ndarray | slice) -> np.ndarray:
-        found = (self.code[at] - self.low[at]) // (self.range[at] >> LOW16)
-        return np.minimum(found, np.uint64((1 << TOTAL) - 1))
+        width[at] = width.take(at) << LOW16
 
 
-def encode(ids: np.ndarray, found: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(16-bit words of all blocks, number of words of each). The last block is filled with an id that occurs."""
-    blocks = -(-len(ids) // BLOCK)
-    grid = np.full(blocks * BLOCK, found[0], np.uint16)
-    grid[:len(ids)] = ids
-    steps = np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
-    size = np.zeros(1 << 16, np.uint64)
-    size[found] = chance
-    start = np.cumsum(size) - size
-    out, mixer = _Writer(blocks), Mixer(blocks)
-    for now in steps:
-        wrong = mixer.predict() != now
-        outcome = wrong[0].astype(np.int64)
-        outcome += wrong[0] & wrong[1]
-        out.narrow(*mixer.bounds(outcome))
-        rest = np.flatnonzero(outcome == 2)
-        ids = now.take(rest)
-        out.narrow(start.take(ids), size.take(ids), rest)
-        mixer.update(now, outcome)
-    for _ in range(4):
-        out.word(np.arange(blocks), out.low)
-        out.low <<= LOW16
-    written = out.next - out.first
-    return out.words.reshape(blocks, MOST_WORDS)[np.arange(MOST_WORDS) < written[:, None]], written
-
-
-def decode(words: np.ndarray, sizes: np.ndarray, found: np.ndarray, chance: np.ndarray) -> np.ndarray:
+def decode(words: np.ndarray, sizes: np.ndarray, rests: np.ndarray, found: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """The ids of all blocks, with those that fill the last one."""
-    size = np.zeros(1 << 16, np.uint64)
-    size[found] = chance
-    start = np.cumsum(size) - size
-    holder = np.repeat(found, chance)
-    source, mixer = _Reader(words, np.cumsum(sizes) - sizes), Mixer(len(sizes))
-    steps = np.zeros((BLOCK, len(sizes)), np.uint16)
+    blocks, order = len(sizes), np.argsort(-rests, kind="stable")
+    source, mixer = _Reader(words, (np.cumsum(sizes) - sizes)[order]), Mixer(blocks)
+    start, size = _id_ranges(found, chance)
+    holder, rests = np.repeat(found, chance), rests[order]
+    candidates = np.zeros((3, blocks), np.uint16)  # what orders 2, 1 and 0 give
+    next_rest = np.cumsum(rests) - rests
+    rest = np.zeros(rests.sum() + 1, np.uint16)
+    for i, more in enumerate(_more_to_come(rests)):
+        code, width = source.code[:more], source.range[:more]
+        width >>= LOW16
+        now = holder.take((code // width).view(np.int64), mode="clip")
+        rest[next_rest[:more] + i] = now
+        code -= width * start.take(now)
+        width *= size.take(now)
+        source.fill(width)
+
+    slots = slot = np.stack([mixer.row, mixer.row + blocks]) * SLOTS
+    followed = np.zeros(2 * blocks * SLOTS, np.uint16)
+    hashed, before = np.zeros((2, blocks), np.uint16), np.zeros(blocks, np.uint16)
+    lately, last = np.zeros((2, blocks), np.int64), np.zeros(blocks, np.int64)
+    steps = np.zeros((BLOCK, blocks), np.uint16)
     for now in steps:
-        expected = mixer.predict()
-        at = source.chance(slice(None))
-        outcome = (at >= mixer.ends[1]).astype(np.int64)
-        outcome += at >= mixer.ends[2]
-        source.narrow(*mixer.bounds(outcome))
-        now[:] = np.where(outcome == 0, expected[0], expected[1])
-        rest = np.flatnonzero(outcome == 2)
-        ids = holder.take(source.chance(rest).astype(np.int64))
-        now[rest] = ids
-        source.narrow(start.take(ids), size.take(ids), rest)
-        mixer.update(now, outcome)
-    return steps.T.reshape(-1)
+        followed.take(slot, out=candidates[:2], mode="clip")
+        rest.take(next_rest, out=candidates[2], mode="clip")
+        lately[1] += candidates[0] == candidates[1]
+        mixer.mix(lately)
+        source.range >>= LOW16
+        ends = mixer.ends * source.range
+        outcome = (source.code >= ends[1]).astype(np.int64)
+        outcome += source.code >= ends[2]
+        at = outcome * blocks
+        at += mixer.row
+        begin = ends.take(at)
+        source.code -= begin
+        np.subtract(ends.take(at + blocks), begin, out=source.range)
+        source.fill(source.range)
+        candidates.take(at, out=now, mode="clip")
+        next_rest += outcome >> 1
+        mixer.update(outcome)
+        for one in slot:
+            followed[one] = now
+        np.multiply(now, LAST, out=hashed[1])
+        np.add(hashed[1], before, out=hashed[0])
+        before = now * BEFORE
+        slot = slots + (hashed >> UNUSED)
+        np.multiply(outcome, 3, out=lately[1])
+        np.add(lately[1], last, out=lately[0])
+        last = outcome
+    ids = np.zeros((blocks, BLOCK), np.uint16)
+    ids[order] = steps.T
+    return ids.reshape(-1)

@@ -1,7 +1,8 @@
 """Corpora as files of compressed token ids, in order of document id.
 
-A file is self-contained: a header with the sizes of its parts, the documents' ids and token counts, the chances of token ids, and for each block
-its size, its crc32 and its words. Blocks are coded independently.
+A file is self-contained: a header with the sizes of its parts, the documents' ids and token counts, the chances of
+token ids, and for each block its size, its number of ids that only these chances predict, its crc32 and its words.
+Blocks are coded independently.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from roadflow.llm.files import Folder
 from roadflow.llm.texts import slices
 from roadflow.llm.tokens import encoder_of, ids_crc32, tokenizer_json
 
-MAGIC = b"RFTOKEN1"
+MAGIC = b"RFTOKEN2"
+#: The numbers that each part of a file is made of.
+KINDS = "<i8", "<i8", "<u2", "<u4", "<u4", "<u2", "<u4", "<u2"
 END_ID = 1
-#: A file is closed once it holds so many ids; a document is never divided.
-FILE_IDS = 2_000_000
+#: A file is closed once it holds so many ids; a document is never divided. Small files take longer for each id.
+FILE_IDS = 5_000_000
 
 WRITTEN = "part int, number int, file string, n_ids long"
 
@@ -35,13 +38,13 @@ class DamagedFile(ValueError):
 def to_bytes(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One file: documents ``keys`` of ``sizes`` ids each (at least one id in all)."""
     found, chance = id_coder.id_chances(ids)
-    words, counts = id_coder.encode(ids, found, chance)
+    words, counts, rests = id_coder.encode(ids, found, chance)
     sums = [zlib.crc32(ids[a:a + id_coder.BLOCK].astype("<u2").tobytes())
             for a in range(0, len(ids), id_coder.BLOCK)]
-    parts = [keys.astype("<i8"), sizes.astype("<i8"), found.astype("<u2"), chance.astype("<u4"),
-             counts.astype("<u4"), np.array(sums, "<u4"), words.astype("<u2")]
+    parts = [np.asarray(part).astype(kind) for kind, part in
+             zip(KINDS, (keys, sizes, found, chance, counts, rests, sums, words), strict=True)]
     body = np.array([len(ids), *map(len, parts)], "<i8").tobytes() + b"".join(p.tobytes() for p in parts)
-    head = body[:8 * 8 + sum(p.nbytes for p in parts[:-1])]
+    head = body[:len(body) - parts[-1].nbytes]
     return MAGIC + np.array([zlib.crc32(head)], "<u4").tobytes() + body
 
 
@@ -49,15 +52,15 @@ def from_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys, sizes and ids of a file; raises DamagedFile if it was changed."""
     if data[:8] != MAGIC:
         raise DamagedFile("not a token file")
-    total, *lengths = np.frombuffer(data, "<i8", 8, 12).tolist()
-    at, parts = 12 + 64, []
-    for kind, length in zip(("<i8", "<i8", "<u2", "<u4", "<u4", "<u4", "<u2"), lengths, strict=True):
+    total, *lengths = np.frombuffer(data, "<i8", 1 + len(KINDS), 12).tolist()
+    at, parts = 12 + 8 * (1 + len(KINDS)), []
+    for kind, length in zip(KINDS, lengths, strict=True):
         parts.append(np.frombuffer(data, kind, length, at))
         at += parts[-1].nbytes
-    keys, sizes, found, chance, counts, sums, words = parts
+    keys, sizes, found, chance, counts, rests, sums, words = parts
     if zlib.crc32(data[12:at - words.nbytes]) != int.from_bytes(data[8:12], "little"):
         raise DamagedFile("header")
-    ids = id_coder.decode(words, counts.astype(np.int64), found, chance)[:total]
+    ids = id_coder.decode(words, counts.astype(np.int64), rests.astype(np.int64), found, chance)[:total]
     for i, expected in enumerate(sums.tolist()):
         block = ids[i * id_coder.BLOCK:(i + 1) * id_coder.BLOCK]
         if zlib.crc32(block.astype("<u2").tobytes()) != expected:

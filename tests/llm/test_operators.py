@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -245,6 +246,32 @@ def test_changed_token_file_is_refused():
             token_files.from_bytes(bytes(changed))
 
 
+@pytest.mark.parametrize("ids", [
+    np.array([5]), np.zeros(5000), np.arange(60_000), np.random.default_rng(1).integers(0, 1 << 16, 700_000),
+    np.random.default_rng(2).zipf(1.3, 100_000) % 50_000, np.tile(np.random.default_rng(3).integers(0, 900, 700), 30)])
+def test_coded_ids_are_read_back_and_each_block_alone(ids):  # made-up ids
+    ids = ids.astype(np.uint16)
+    found, chance = id_coder.id_chances(ids)
+    words, sizes, rests = id_coder.encode(ids, found, chance)
+    assert (id_coder.decode(words, sizes, rests, found, chance)[:len(ids)] == ids).all()
+    last = slice(len(sizes) - 1, None)
+    alone = id_coder.decode(words[sizes[:-1].sum():], sizes[last], rests[last], found, chance)
+    block = ids[(len(sizes) - 1) * id_coder.BLOCK:]
+    assert (alone[:len(block)] == block).all()
+
+
+def test_coding_makes_few_calls_for_each_step():
+    """All blocks of a file take a step together, so numpy calls are most of what coding costs."""
+    ids = (np.random.default_rng(0).zipf(1.3, 3 * id_coder.BLOCK) % 50_000).astype(np.uint16)  # made-up ids
+    calls = collections.Counter()
+    sys.setprofile(lambda frame, event, what: calls.update([event]))
+    try:
+        token_files.from_bytes(token_files.to_bytes(np.array([7]), np.array([len(ids)]), ids))
+    finally:
+        sys.setprofile(None)
+    assert calls["c_call"] < 70 * id_coder.BLOCK
+
+
 def test_archives_round_trip_with_revisits(spark):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a/\n", big), (2, None, big), (3, "http://b/", big), (4, "http://c/", None), (None, "u", "x")]
